@@ -33,6 +33,9 @@ INTEGER_PATTERN = rf"^[+-]?{_DIGIT_PART}$"
 DECIMAL_PATTERN = (rf"^[+-]?(?:{_DIGIT_PART}(?:\.(?:{_DIGIT_PART})?)?|\.{_DIGIT_PART})"
                    rf"(?:[eE][+-]?{_DIGIT_PART})?$")
 SPECIAL_PATTERN = r"(?i)^[+-]?(?:nan|inf|infinity)$"
+# The common case: ASCII digits, no digit-group underscores.
+ASCII_INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+ASCII_DECIMAL_PATTERN = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
 
 # Doubles at or above 2**53 in magnitude are whole numbers whose exact decimal
 # expansion has more digits than the shortest round-trip form.
@@ -52,9 +55,13 @@ def _ascii_digits(col: Column) -> Column:
 
 
 def parse_integer(col: Column) -> Column:
-    """Integer text to BIGINT; null when it is not an integer or overflows."""
-    return F.when(col.rlike(INTEGER_PATTERN),
-                  _ascii_digits(col).try_cast("bigint"))
+    """Integer text to BIGINT; null when it is not an integer or overflows.
+
+    ``col`` should be a column reference (it is read several times).
+    """
+    plain = col.rlike(ASCII_INTEGER_PATTERN)
+    return (F.when(plain, col.try_cast("bigint"))
+            .when(col.rlike(INTEGER_PATTERN), _ascii_digits(col).try_cast("bigint")))
 
 
 def parse_number(col: Column) -> Column:
@@ -62,13 +69,15 @@ def parse_number(col: Column) -> Column:
 
     Accepts an optional sign, digits with optional fraction and exponent, and
     nan / inf / infinity in any case.  Values beyond the double range become
-    infinities, as in IEEE parsing.
+    infinities, as in IEEE parsing.  Plain ASCII numbers take the short path;
+    ``col`` should be a column reference (it is read several times).
     """
     lowered = F.lower(col)
     special = (F.when(lowered.endswith("nan"), F.lit(float("nan")))
                .when(lowered.startswith("-"), F.lit(float("-inf")))
                .otherwise(F.lit(float("inf"))))
-    return (F.when(col.rlike(SPECIAL_PATTERN), special)
+    return (F.when(col.rlike(ASCII_DECIMAL_PATTERN), col.try_cast("double"))
+            .when(col.rlike(SPECIAL_PATTERN), special)
             .when(col.rlike(DECIMAL_PATTERN), _ascii_digits(col).try_cast("double")))
 
 

@@ -200,3 +200,18 @@ def approx_value_quantiles(readings: DataFrame, accuracy: int = 10_000) -> DataF
             .withColumn("day", utc_day(F.col("ts_ms")))
             .groupBy(*by, "day").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
             .select(*by, "day", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95")))
+
+
+def topic_feed_quality(records: DataFrame) -> DataFrame:
+    """Per per-series topic: rows landed, distinct records, valid numeric and quarantined ones."""
+    from telemetra.operators.validate import with_payload_value
+    per_record = (records.groupBy("topic", "partition", "offset")
+                  .agg(F.count(F.lit(1)).alias("rows"), F.first("value").alias("value")))
+    valued = with_payload_value(per_record.select("topic", "rows", utf8_text(F.col("value")).alias("payload")))
+    v = F.col("value")
+    return (valued.groupBy("topic")
+            .agg(F.sum("rows").alias("loaded"), F.count(F.lit(1)).alias("records"),
+                 F.count(v).alias("valid"),
+                 F.count_if(F.isnan(v) | (F.abs(v) == float("inf"))).alias("nan_or_inf"))
+            .select("topic", "loaded", "records", "valid", (F.col("records") - F.col("valid")).alias("invalid"),
+                    "nan_or_inf"))

@@ -27,28 +27,40 @@ REJECT_REASONS = ("bad_encoding", "bad_field_count", "analytics_feedback", "bad_
                   "short_topic", "bad_timestamp", "bad_value")
 
 
-def _fields(line: Column):
-    parts = F.split(text.strip_whitespace(line), ",", -1)
-    return parts, [text.strip_whitespace(F.get(parts, i)) for i in range(3)]
-
-
 def with_outcome(df: DataFrame, line: str = "line") -> DataFrame:
-    """Add ``outcome``, ``topic``, ``ts_ms`` and ``value`` (the last three only when accepted)."""
-    parts, (topic, ts_text, value_text) = _fields(F.col(line))
-    ts = text.parse_integer(ts_text)
-    value = text.parse_number(value_text)
+    """Add ``outcome``, ``topic``, ``ts_ms`` and ``value`` (the last three only when accepted).
+
+    The line is stripped and split once, in its own projection, and the
+    numbers are parsed once, inside a one-row generator.  The generator
+    matters: a later filter on ``outcome`` is pushed down through plain
+    projections by inlining their expressions, which would strip, split and
+    parse the line again for every rule; it cannot be pushed below the
+    generator, so the filter only compares ready columns.
+    """
+    parts = df.withColumn("_parts", F.split(text.strip_whitespace(F.col(line)), ",", -1))
+    fields = parts.withColumns({
+        "_nfields": F.size("_parts"),
+        "_topic": text.strip_whitespace(F.get(F.col("_parts"), 0)),
+        "_ts_text": text.strip_whitespace(F.get(F.col("_parts"), 1)),
+        "_value_text": text.strip_whitespace(F.get(F.col("_parts"), 2)),
+    }).drop("_parts")
+    parsed = fields.select("*", F.inline(F.array(F.struct(
+        text.parse_integer(F.col("_ts_text")).alias("_ts"),
+        text.parse_number(F.col("_value_text")).alias("_value"),
+        F.size(topics.topic_segments(F.col("_topic"))).alias("_nsegs")))))
+    topic, ts, value = F.col("_topic"), F.col("_ts"), F.col("_value")
     outcome = (F.when(F.col(line).isNull(), "bad_encoding")
-               .when(F.size(parts) != 3, "bad_field_count")
+               .when(F.col("_nfields") != 3, "bad_field_count")
                .when(topic.contains(topics.FEEDBACK_MARK), "analytics_feedback")
                .when(~topic.startswith(topics.SENSOR_PREFIX), "bad_prefix")
-               .when(F.size(topics.topic_segments(topic)) < 4, "short_topic")
+               .when(F.col("_nsegs") < 4, "short_topic")
                .when(ts.isNull() | (ts < MIN_EPOCH_MS) | (ts > MAX_EPOCH_MS), "bad_timestamp")
                .when(value.isNull(), "bad_value")
                .otherwise(ACCEPTED))
     ok = F.col("outcome") == ACCEPTED
-    return (df.withColumn("outcome", outcome)
-              .withColumns({"topic": F.when(ok, topic), "ts_ms": F.when(ok, ts),
-                            "value": F.when(ok, value)}))
+    return (parsed.withColumn("outcome", outcome)
+            .withColumns({"topic": F.when(ok, topic), "ts_ms": F.when(ok, ts), "value": F.when(ok, value)})
+            .drop("_nfields", "_topic", "_ts_text", "_value_text", "_ts", "_value", "_nsegs"))
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -83,10 +95,10 @@ def rejected_records(records: DataFrame, subscribed_topic: str = "allsensors") -
     analytics-feedback drops are included.
     """
     df = (records.where(F.col("topic") == subscribed_topic)
-          .withColumn("line", text.utf8_text(F.col("value"))))
+          .select("partition", "offset", "timestamp", F.col("value").alias("raw"),
+                  text.utf8_text(F.col("value")).alias("line")))
     return (with_outcome(df).where(F.col("outcome") != ACCEPTED)
-            .select("partition", "offset", "timestamp", F.col("value").alias("raw"),
-                    F.col("outcome").alias("reason")))
+            .select("partition", "offset", "timestamp", "raw", F.col("outcome").alias("reason")))
 
 
 def with_payload_value(records: DataFrame) -> DataFrame:

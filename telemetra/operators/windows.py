@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemetra.functions.timecols import ms_to_timestamp, timestamp_ms
-from telemetra.functions.topics import with_topic_dimensions
+from telemetra.functions.topics import data_type_of, sensor_of, source_of, with_topic_dimensions
 
 WINDOW_SIZE = "5 minutes"
 WINDOW_SLIDE = "30 seconds"
@@ -135,16 +135,21 @@ ALIGNED_CHANNELS = [
 
 
 def aligned_readings(readings: DataFrame, bucket: str = "30 seconds") -> DataFrame:
-    """One row per source and bucket with the mean of each of five channels (null when absent)."""
-    df = with_topic_dimensions(readings)
-    wanted = F.lit(False)
-    for _, sensor, dtype in ALIGNED_CHANNELS:
-        wanted = wanted | ((F.col("sensor") == sensor) & (F.col("data_type") == dtype))
-    aggs = [F.avg(F.when((F.col("sensor") == s) & (F.col("data_type") == d), F.col("value"))).alias(name)
-            for name, s, d in ALIGNED_CHANNELS]
-    return (_windowed(df.where(wanted), ["source_id"], bucket, None).agg(*aggs)
-            .select("source_id", F.col("w.start").alias("bucket_start"),
-                    *[name for name, _, _ in ALIGNED_CHANNELS]))
+    """One row per source and bucket with the mean of each of five channels (null when absent).
+
+    Readings are tagged with their channel name, averaged per (source,
+    bucket, channel) and pivoted into columns; other channels are dropped
+    before the shuffle.
+    """
+    lookup = F.create_map(*[F.lit(x) for name, sensor, dtype in ALIGNED_CHANNELS
+                            for x in (f"{sensor}/{dtype}", name)])
+    key = F.concat(sensor_of(F.col("topic")), F.lit("/"), data_type_of(F.col("topic")))
+    names = [name for name, _, _ in ALIGNED_CHANNELS]
+    tagged = (readings.withColumns({"source_id": source_of(F.col("topic")),
+                                    "channel": F.try_element_at(lookup, key)})
+              .where(F.col("channel").isNotNull()))
+    return (_windowed(tagged, ["source_id"], bucket, None).pivot("channel", names).agg(F.avg("value"))
+            .select("source_id", F.col("w.start").alias("bucket_start"), *names))
 
 
 def compare_methods(readings: DataFrame, bucket_ms: int = 30_000, size: str = WINDOW_SIZE,

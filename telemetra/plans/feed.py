@@ -9,8 +9,22 @@ from telemetra.sources import broker
 from telemetra.sources.tables import read_table
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    Parsing lines is the costly part of every feed job and runs in the scan
+    stage, so a small table stored in a few row groups would leave most cores
+    idle.  Large tables already split into many more partitions than cores
+    and are left alone (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "sensor_feed")
+    return spread(read_table(spark, tables_dir, "sensor_feed"))
 
 
 def feed_lines(spark: SparkSession, tables_dir: str, deduped: bool = False) -> DataFrame:
@@ -29,8 +43,12 @@ def feed_readings(spark: SparkSession, tables_dir: str, deduped: bool = False,
     return validate.parse_readings(lines)
 
 
+def topic_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spread(read_table(spark, tables_dir, "topic_feed"))
+
+
 def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return broker.read_topics(read_table(spark, tables_dir, "topic_feed"))
+    return broker.read_topics(topic_feed(spark, tables_dir))
 
 
 def topic_values(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -49,3 +49,28 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/telemetra/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by executor Python workers, as ``--py-files`` would.
+
+    Only the streaming rolling mean runs Python on executors; it calls this
+    before starting.  A deployment that installs the package on every node
+    makes it a no-op in effect.
+    """
+    import os
+    import shutil
+    import tempfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="telemetra-pyfiles-")
+    archive = shutil.make_archive(os.path.join(staging, "telemetra"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="telemetra")
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

@@ -69,5 +69,7 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if os.path.isfile(path):
-        reader = reader.option("basePath", os.path.dirname(path))
+        # A single-file table: watch its folder, taking only that file name.
+        reader = reader.option("pathGlobFilter", os.path.basename(path))
+        path = os.path.dirname(path)
     return reader.parquet(path)

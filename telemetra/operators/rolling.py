@@ -43,6 +43,8 @@ def rolling_mean(values: DataFrame, size: int = FRAME_ROWS, every: int = EMIT_EV
     Input: valid per-series values ``topic, partition, offset, timestamp, seq, value``.
     Output: ``topic, partition, offset, k, n, avg`` with ``n = min(k, size)``.
     """
+    if block_rows < size:
+        raise ValueError("block_rows must hold at least one full frame")
     if light_only:
         values = values.where(single_source_topic(F.col("topic"), LIGHT_SUFFIX))
     numbered = number_valid(values.select("topic", "partition", "offset", "timestamp", "seq", "value"),

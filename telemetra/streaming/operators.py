@@ -126,7 +126,10 @@ def rolling_frames(buffer: np.ndarray, values: np.ndarray, k0: int, size: int, e
 
 def _rolling_updater(size: int, every: int):
     def update(key, batches, state):
-        pdf = pd.concat(list(batches), ignore_index=True)
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True)
         pdf = pdf.sort_values(["timestamp", "partition", "offset"], kind="mergesort")
         if state.exists:
             buf, k0, _ = state.get

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telemetra.functions.timecols import ms_to_timestamp, timestamp_ms
+from telemetra.functions.timecols import MIN_EPOCH_MS, ms_to_timestamp, timestamp_ms
 from telemetra.functions.topics import data_type_of, sensor_of, source_of, with_topic_dimensions
 
 WINDOW_SIZE = "5 minutes"
@@ -32,13 +32,20 @@ def stat_columns(value: str = "value") -> list[Column]:
             F.avg(v).alias("avg")]
 
 
+# Windows are computed on event time counted from 0001-01-01 instead of 1970:
+# a stream's first watermark is the 1970 epoch, and readings timed before it
+# would otherwise count as late.  The shift is a whole number of days, so
+# every window and bucket keeps its epoch alignment; results are shifted back.
+EVENT_TIME_SHIFT_MS = MIN_EPOCH_MS
+
+
 def with_event_time(readings: DataFrame, delay: str | None = None) -> DataFrame:
-    """Add ``event_time`` from the reading's own time ``ts_ms``.
+    """Add ``event_time`` (shifted, see ``EVENT_TIME_SHIFT_MS``) from the reading's own ``ts_ms``.
 
     With ``delay`` the column carries a watermark (for streams): the largest
     event time seen minus ``delay``, one watermark for all series.
     """
-    df = readings.withColumn("event_time", ms_to_timestamp(F.col("ts_ms")))
+    df = readings.withColumn("event_time", ms_to_timestamp(F.col("ts_ms") - EVENT_TIME_SHIFT_MS))
     return df.withWatermark("event_time", delay) if delay else df
 
 
@@ -49,6 +56,11 @@ def _windowed(df: DataFrame, by: Sequence[str], size: str, slide: str | None) ->
     return df.groupBy(*by, win.alias("w"))
 
 
+def _unshift(ts: str) -> Column:
+    """Window bound back on the real time line."""
+    return ms_to_timestamp(timestamp_ms(F.col(ts)) + EVENT_TIME_SHIFT_MS)
+
+
 def sliding_stats(readings: DataFrame, size: str = WINDOW_SIZE, slide: str = WINDOW_SLIDE,
                   by: Sequence[str] = ("topic",), with_count: bool = False) -> DataFrame:
     """Minimum, maximum and mean per group and sliding event-time window.
@@ -59,7 +71,7 @@ def sliding_stats(readings: DataFrame, size: str = WINDOW_SIZE, slide: str = WIN
     """
     aggs = ([F.count(F.lit(1)).alias("n")] if with_count else []) + stat_columns()
     return (_windowed(readings, by, size, slide).agg(*aggs)
-            .select(*by, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+            .select(*by, _unshift("w.start").alias("window_start"), _unshift("w.end").alias("window_end"),
                     *(["n"] if with_count else []), "min", "max", "avg"))
 
 
@@ -79,7 +91,7 @@ def downsample(readings: DataFrame, interval: str = "1 minute", by: Sequence[str
     """Fixed epoch-aligned buckets: ``*by, bucket_start, n, min, max, avg``."""
     return (_windowed(readings, by, interval, None)
             .agg(F.count(F.lit(1)).alias("n"), *stat_columns())
-            .select(*by, F.col("w.start").alias("bucket_start"), "n", "min", "max", "avg"))
+            .select(*by, _unshift("w.start").alias("bucket_start"), "n", "min", "max", "avg"))
 
 
 def downsample_series_hourly(readings: DataFrame) -> DataFrame:
@@ -94,7 +106,7 @@ def downsample_series_hourly(readings: DataFrame) -> DataFrame:
     return (_windowed(with_topic_dimensions(readings), by, "1 hour", None)
             .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.isnan(v)).alias("n_nan"),
                  F.min(clean).alias("min"), F.max(clean).alias("max"), F.avg(clean).alias("avg"))
-            .select(*by, F.col("w.start").alias("hour"), "n", "n_nan", "min", "max", "avg"))
+            .select(*by, _unshift("w.start").alias("hour"), "n", "n_nan", "min", "max", "avg"))
 
 
 def finite(v: Column) -> Column:
@@ -149,7 +161,7 @@ def aligned_readings(readings: DataFrame, bucket: str = "30 seconds") -> DataFra
                                     "channel": F.try_element_at(lookup, key)})
               .where(F.col("channel").isNotNull()))
     return (_windowed(tagged, ["source_id"], bucket, None).pivot("channel", names).agg(F.avg("value"))
-            .select("source_id", F.col("w.start").alias("bucket_start"), *names))
+            .select("source_id", _unshift("w.start").alias("bucket_start"), *names))
 
 
 def compare_methods(readings: DataFrame, bucket_ms: int = 30_000, size: str = WINDOW_SIZE,

@@ -96,6 +96,7 @@ ROLLING_OUTPUT = T.StructType([
     T.StructField("k", T.LongType()),
     T.StructField("n", T.LongType()),
     T.StructField("avg", T.DoubleType()),
+    T.StructField("avg_is_nan", T.BooleanType()),
 ])
 
 ROLLING_STATE = T.StructType([
@@ -143,8 +144,10 @@ def _rolling_updater(size: int, every: int):
         state.update((tail.tolist(), int(k_total), int(k_total % every)))
         if idx.size:
             picked = pdf.iloc[idx]
+            # Arrow turns pandas NaN into null, so NaN travels as a flag.
             yield pd.DataFrame({"topic": key[0], "partition": picked["partition"].to_numpy(),
-                                "offset": picked["offset"].to_numpy(), "k": ks, "n": n, "avg": avg})
+                                "offset": picked["offset"].to_numpy(), "k": ks, "n": n, "avg": avg,
+                                "avg_is_nan": np.isnan(avg)})
     return update
 
 
@@ -160,9 +163,11 @@ def rolling_mean_stream(records: DataFrame, size: int = rolling.FRAME_ROWS,
     ship_package(records.sparkSession)
     values = topic_values_stream(records).where(
         single_source_topic(F.col("topic"), rolling.LIGHT_SUFFIX))
-    return values.groupBy("topic").applyInPandasWithState(
+    means = values.groupBy("topic").applyInPandasWithState(
         _rolling_updater(size, every), ROLLING_OUTPUT, ROLLING_STATE, "append",
         GroupStateTimeout.NoTimeout)
+    return means.select("topic", "partition", "offset", "k", "n",
+                        F.when(F.col("avg_is_nan"), F.lit(float("nan"))).otherwise(F.col("avg")).alias("avg"))
 
 
 def control_stream(records: DataFrame) -> DataFrame:

@@ -16,8 +16,8 @@ def spark(tmp_path_factory):
         conf={"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false",
               "spark.sql.streaming.forceDeleteTempCheckpointLocation": "true"})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
+    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
 
 

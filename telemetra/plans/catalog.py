@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra.functions.text import utf8_text
-from telemetra.operators import encode, feed as feed_ops, labels, presence, registry, rolling
+from telemetra.operators import encode, feed as feed_ops, labels, occupancy_model, presence, registry, rolling
 from telemetra.operators import validate, windows
 from telemetra.plans import analytics, control, history
 from telemetra.plans.feed import (feed_lines, feed_readings, feed_records, topic_feed, topic_records,
@@ -229,6 +229,12 @@ def label_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return labels.label_conflicts(read_table(spark, tables_dir, "presence_labels"))
 
 
+def occupancy_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out predictions of a model trained on the observation labels."""
+    aligned = windows.aligned_readings(feed_readings(spark, tables_dir, deduped=True))
+    return occupancy_model.occupancy_classifier(aligned, read_table(spark, tables_dir, "presence_labels"))
+
+
 def threshold_command(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (presence.threshold_command(topic_values(spark, tables_dir))
             .select("topic", "partition", "offset", "seq", "value", "command"))

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,10 +57,14 @@ def split_by_label(examples: DataFrame, test_percent: int = 30) -> tuple[DataFra
 
 
 def occupancy_pipeline(max_iter: int = 50) -> Pipeline:
-    imputed = [f"{c}_filled" for c in FEATURES]
+    """Missing channels become 0 plus a missing flag, so a board without a
+    sensor (or a small sample without any value) still trains and scores."""
+    filled = ", ".join(f"coalesce({c}, 0.0) AS {c}_filled, CAST({c} IS NULL AS DOUBLE) AS {c}_missing"
+                       for c in FEATURES)
+    inputs = [f"{c}_{suffix}" for c in FEATURES for suffix in ("filled", "missing")]
     return Pipeline(stages=[
-        Imputer(inputCols=FEATURES, outputCols=imputed, strategy="median"),
-        VectorAssembler(inputCols=imputed, outputCol="raw_features"),
+        SQLTransformer(statement=f"SELECT *, {filled} FROM __THIS__"),
+        VectorAssembler(inputCols=inputs, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=0.01),
     ])
@@ -81,4 +85,13 @@ def predict_occupancy(model: PipelineModel, examples: DataFrame) -> DataFrame:
 def occupancy_classifier(aligned: DataFrame, labels: DataFrame, test_percent: int = 30) -> DataFrame:
     """Train on most observations and return predictions for the held-out ones."""
     train, test = split_by_label(labelled_buckets(aligned, labels), test_percent)
+    if train.isEmpty():
+        return predict_occupancy_schema(test)
     return predict_occupancy(train_occupancy_model(train), test)
+
+
+def predict_occupancy_schema(examples: DataFrame) -> DataFrame:
+    """No training data: an empty result with the prediction columns."""
+    return examples.where(F.lit(False)).select(
+        "source_id", "bucket_start", "label_id", (F.col("label") == 1.0).alias("occupied"),
+        F.lit(None).cast("boolean").alias("predicted"), F.lit(None).cast("double").alias("probability"))

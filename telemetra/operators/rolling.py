@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from telemetra.functions.timecols import truncate_timestamp
 from telemetra.functions.topics import single_source_topic
 from telemetra.operators.ordering import scan_in_order
+from telemetra.sources.broker import ARRIVAL_ORDER
 
 FRAME_ROWS = 20
 EMIT_EVERY = 2
@@ -26,12 +27,12 @@ LIGHT_SUFFIX = "BH1750-illumination"
 
 
 def number_valid(values: DataFrame, chunk_ms: int = 60_000) -> DataFrame:
-    """Add ``k``, the 1-based rank of each reading within its topic in ``seq`` order.
+    """Add ``k``, the 1-based rank of each reading within its topic in arrival order.
 
-    ``values`` holds only valid readings and carries broker ``timestamp``
-    (the leading ``seq`` order column) for chunking.
+    Arrival order is ``(timestamp, partition, offset)``; ``values`` holds only
+    valid readings, so invalid payloads are never counted.
     """
-    return scan_in_order(values, ["topic"], ["seq"],
+    return scan_in_order(values, ["topic"], ARRIVAL_ORDER,
                          chunk=truncate_timestamp(F.col("timestamp"), chunk_ms), positions={"k": None})
 
 
@@ -40,22 +41,22 @@ def rolling_mean(values: DataFrame, size: int = FRAME_ROWS, every: int = EMIT_EV
                  light_only: bool = True) -> DataFrame:
     """Mean of the last ``size`` valid readings per topic, on every ``every``-th reading.
 
-    Input: valid per-series values ``topic, partition, offset, timestamp, seq, value``.
+    Input: valid per-series values ``topic, partition, offset, timestamp, value``.
     Output: ``topic, partition, offset, k, n, avg`` with ``n = min(k, size)``.
     """
     if block_rows < size:
         raise ValueError("block_rows must hold at least one full frame")
     if light_only:
         values = values.where(single_source_topic(F.col("topic"), LIGHT_SUFFIX))
-    numbered = number_valid(values.select("topic", "partition", "offset", "timestamp", "seq", "value"),
-                            chunk_ms)
+    numbered = number_valid(values.select("topic", "partition", "offset", "timestamp", "value"), chunk_ms)
     block = F.floor((F.col("k") - 1) / block_rows)
-    home = numbered.withColumns({"block": block, "copy": F.lit(False)})
-    # The tail of each block also serves as the head of the next one's frames.
-    spill = (numbered.where(F.pmod(F.col("k") - 1, F.lit(block_rows)) >= block_rows - (size - 1))
-             .withColumns({"block": block + 1, "copy": F.lit(True)}))
+    # The tail of each block is also the head of the next block's frames: such
+    # rows are emitted twice, the copy tagged with the next block.
+    in_tail = F.pmod(F.col("k") - 1, F.lit(block_rows)) >= block_rows - (size - 1)
+    copies = F.when(in_tail, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    placed = (numbered.withColumn("_copy", F.explode(copies))
+              .withColumn("block", block + F.col("_copy")))
     frame = Window.partitionBy("topic", "block").orderBy("k").rowsBetween(-(size - 1), 0)
-    return (home.unionByName(spill)
-            .withColumns({"n": F.count(F.lit(1)).over(frame), "avg": F.avg("value").over(frame)})
-            .where(~F.col("copy") & (F.pmod(F.col("k"), F.lit(every)) == 0))
+    return (placed.withColumns({"n": F.count(F.lit(1)).over(frame), "avg": F.avg("value").over(frame)})
+            .where((F.col("_copy") == 0) & (F.pmod(F.col("k"), F.lit(every)) == 0))
             .select("topic", "partition", "offset", "k", "n", "avg"))

@@ -109,11 +109,13 @@ def with_payload_value(records: DataFrame) -> DataFrame:
 def parse_topic_values(topic_records: DataFrame) -> DataFrame:
     """Numeric readings of per-series payloads, dropping non-numbers before any state.
 
-    Input: ``topic, partition, offset, timestamp, payload, seq`` (``read_topics``).
-    Output: ``topic, partition, offset, timestamp, seq, value``.
+    Input: ``topic, partition, offset, timestamp, payload[, seq]`` (``read_topics``
+    or, when no sequence number is needed, ``topic_payloads``).
+    Output: ``topic, partition, offset, timestamp, [seq,] value``.
     """
-    return (with_payload_value(topic_records).where(F.col("value").isNotNull())
-            .select("topic", "partition", "offset", "timestamp", "seq", "value"))
+    cols = [c for c in ("topic", "partition", "offset", "timestamp", "seq", "value")
+            if c in topic_records.columns or c == "value"]
+    return with_payload_value(topic_records).where(F.col("value").isNotNull()).select(*cols)
 
 
 def rejected_topic_values(topic_records: DataFrame) -> DataFrame:

@@ -245,7 +245,7 @@ def threshold_crossings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rolling_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rolling.rolling_mean(topic_values(spark, tables_dir))
+    return rolling.rolling_mean(topic_values(spark, tables_dir, numbered=False))
 
 
 # --- Messages and jobs ---------------------------------------------------------------
@@ -259,7 +259,7 @@ def encode_presence_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def encode_control_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    values = topic_values(spark, tables_dir)
+    values = topic_values(spark, tables_dir, numbered=False)
     return encode.encode_control_messages(rolling.rolling_mean(values), presence.threshold_command(values))
 
 

@@ -17,7 +17,8 @@ from telemetra.sources import broker
 
 
 def control_messages(topic_records: DataFrame) -> DataFrame:
-    """``topic, payload`` messages from per-series records (``read_topics`` output)."""
+    """``topic, payload`` messages from per-series records (``topic_payloads`` output;
+    arrival sequence numbers are not needed)."""
     values = validate.parse_topic_values(topic_records)
     means = rolling.rolling_mean(values)
     commands = presence.threshold_command(values)
@@ -27,7 +28,7 @@ def control_messages(topic_records: DataFrame) -> DataFrame:
 def run_control_job(spark: SparkSession, records: DataFrame, work_dir: str,
                     servers: str | None = None) -> DataFrame:
     """Run the job over stored broker records; returns the messages it published."""
-    topic_records = broker.read_topics(records)
+    topic_records = broker.topic_payloads(records)
     validate.rejected_topic_values(topic_records).write.mode("append").parquet(f"{work_dir}/quarantine")
     control_messages(topic_records).write.mode("errorifexists").parquet(f"{work_dir}/messages")
     published = spark.read.parquet(f"{work_dir}/messages")

@@ -51,5 +51,7 @@ def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return broker.read_topics(topic_feed(spark, tables_dir))
 
 
-def topic_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return validate.parse_topic_values(topic_records(spark, tables_dir))
+def topic_values(spark: SparkSession, tables_dir: str, numbered: bool = True) -> DataFrame:
+    """Valid numeric per-series values; ``numbered`` adds the arrival ``seq``."""
+    records = topic_records(spark, tables_dir) if numbered else broker.topic_payloads(topic_feed(spark, tables_dir))
+    return validate.parse_topic_values(records)

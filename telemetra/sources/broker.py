@@ -48,6 +48,12 @@ def dedupe_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(RECORD_ID)
 
 
+def topic_payloads(records: DataFrame) -> DataFrame:
+    """Per-series records once each, with payload text: ``topic, partition, offset, timestamp, payload``."""
+    return dedupe_records(records).select(
+        "topic", "partition", "offset", "timestamp", utf8_text(F.col("value")).alias("payload"))
+
+
 def read_topics(records: DataFrame, chunk_ms: int = 60_000) -> DataFrame:
     """Per-series records with payload text and an arrival sequence per topic.
 
@@ -57,7 +63,5 @@ def read_topics(records: DataFrame, chunk_ms: int = 60_000) -> DataFrame:
     ranking is cut into ``chunk_ms`` slices of broker time so a flooding topic
     is spread over many tasks.
     """
-    deduped = dedupe_records(records).select(
-        "topic", "partition", "offset", "timestamp", utf8_text(F.col("value")).alias("payload"))
-    return scan_in_order(deduped, ["topic"], ARRIVAL_ORDER,
+    return scan_in_order(topic_payloads(records), ["topic"], ARRIVAL_ORDER,
                          chunk=truncate_timestamp(F.col("timestamp"), chunk_ms), positions={"seq": None})

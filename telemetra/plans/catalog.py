@@ -264,7 +264,8 @@ def encode_control_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def analytics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.run_analytics_job(spark, feed_records(spark, tables_dir), run_folder(spark, "analytics"))
+    return analytics.run_analytics_job(spark, feed_records(spark, tables_dir), run_folder(spark, "analytics"),
+                                       console=True)
 
 
 def control_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -348,7 +349,15 @@ def presence_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def analytics_job_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _drain_to_files(spark, "analytics-stream", stream_ops.analytics_stream(_feed_stream(spark, tables_dir)))
+    """Messages of the streaming analytics job; a companion query quarantines rejects as they arrive."""
+    work = run_folder(spark, "analytics-stream")
+    quarantine = stream_jobs.to_files(stream_ops.quarantine_stream(_feed_stream(spark, tables_dir)),
+                                      f"{work}/quarantine", f"{work}/quarantine-checkpoint", available_now=True)
+    messages = stream_ops.analytics_stream(_feed_stream(spark, tables_dir))
+    published = stream_jobs.to_files(messages, f"{work}/out", f"{work}/checkpoint", available_now=True)
+    stream_jobs.drain(quarantine)
+    stream_jobs.drain(published)
+    return spark.read.schema(messages.schema).parquet(f"{work}/out")
 
 
 def quarantine_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -371,7 +380,15 @@ def rolling_mean_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def control_job_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _drain_to_files(spark, "control-stream", stream_ops.control_stream(_topic_stream(spark, tables_dir)))
+    """Routed messages of the streaming control job; a companion query quarantines bad payloads."""
+    work = run_folder(spark, "control-stream")
+    quarantine = stream_jobs.to_files(stream_ops.topic_quarantine_stream(_topic_stream(spark, tables_dir)),
+                                      f"{work}/quarantine", f"{work}/quarantine-checkpoint", available_now=True)
+    messages = stream_ops.control_stream(_topic_stream(spark, tables_dir))
+    published = stream_jobs.to_files(messages, f"{work}/out", f"{work}/checkpoint", available_now=True)
+    stream_jobs.drain(quarantine)
+    stream_jobs.drain(published)
+    return spark.read.schema(messages.schema).parquet(f"{work}/out")
 
 
 def occupancy_status_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

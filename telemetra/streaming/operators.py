@@ -82,6 +82,13 @@ def topic_values_stream(records: DataFrame) -> DataFrame:
             .select("topic", "partition", "offset", "timestamp", "value"))
 
 
+def topic_quarantine_stream(records: DataFrame) -> DataFrame:
+    """Per-series records whose payload is not a number or not UTF-8, with reason ``bad_value``."""
+    df = dedupe_stream(records).select("topic", "partition", "offset", "timestamp",
+                                       utf8_text(F.col("value")).alias("payload"))
+    return validate.rejected_topic_values(df)
+
+
 def threshold_command_stream(records: DataFrame) -> DataFrame:
     """CO2 commands for each per-series CO2 reading as it arrives."""
     values = topic_values_stream(records)

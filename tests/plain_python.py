@@ -1,6 +1,6 @@
 """Plain-Python statements of the line and payload rules.
 
-These run row by row on the driver and exist only to check the Spark
+These run row by row in the test process and exist only to check the Spark
 operators on small inputs built by the tests (or on the small test tables).
 """
 
@@ -9,7 +9,6 @@ from __future__ import annotations
 import math
 import re
 
-_DIGITS = r"[^\W_a-zA-Z]"  # placeholder replaced below
 _DIGIT_PART = r"\d+(?:_\d+)*"
 _INT_RE = re.compile(rf"[+-]?{_DIGIT_PART}\Z")
 _FLOAT_RE = re.compile(
@@ -22,7 +21,7 @@ MAX_MS = 253402300799999  # 9999-12-31T23:59:59.999Z
 
 
 def parse_int(text: str):
-    if not _INT_RE.match(text) or not text.isascii() and not _all_decimal(text):
+    if not _INT_RE.match(text):
         return None
     try:
         return int(text)
@@ -30,10 +29,6 @@ def parse_int(text: str):
         return None
 
 
-def _all_decimal(text: str) -> bool:
-    return all(c in "+-_" or c.isdecimal() for c in text)
-
-
 def parse_float(text: str):
     if _SPECIAL_RE.match(text):
         return float(text)

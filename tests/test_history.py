@@ -1,7 +1,6 @@
 import math
 import struct
 
-from pyspark.sql import functions as F
 
 from telemetra.operators import presence
 from telemetra.plans import history
@@ -78,4 +77,3 @@ def test_csv_log_round_trip_is_exact(spark, tmp_path):
 
     assert sorted(key(r.topic, r.ts_ms, r.value) for r in back) == sorted(key(*r) for r in rows)
     assert all(r.day is not None for r in back)
-    assert F is not None

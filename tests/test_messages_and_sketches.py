@@ -2,15 +2,11 @@ import collections
 import math
 import os
 
-import duckdb
-from pyspark.sql import functions as F
 
-from telemetra.operators import encode, feed, presence, windows
+from telemetra.operators import encode, presence, windows
 from telemetra.plans import analytics, catalog, control
 from telemetra.plans.feed import feed_readings
 import plain_python as pp
-from test_reference_sql import run_sql
-from telemetra.plans import reference_sql as sql
 
 
 def _topic_parts(topic):
@@ -107,4 +103,3 @@ def test_approximate_reports_meet_their_bounds(spark, data_dir):
                 <= 0.05 * len(exact[int(r.hour.timestamp()) // 3600]))
     assert len(rows) == len(exact) and close >= 0.95 * len(rows)
     assert all(r.sources_approx >= 1 for r in rows)
-    assert F is not None and duckdb is not None and feed is not None and run_sql is not None and sql is not None

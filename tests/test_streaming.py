@@ -2,10 +2,6 @@
 
 import os
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-import pytest
-from pyspark.sql import functions as F
 
 from telemetra.sources.tables import BROKER_RECORD_SCHEMA
 from telemetra.streaming import jobs, operators as ops
@@ -107,4 +103,3 @@ def test_occupancy_state_stream_keeps_newest(spark, tmp_path):
     from telemetra.plans import history
     got = {r.source_id: (r.ts_ms, r.value, r.occupied) for r in history.occupancy_state(spark, table).collect()}
     assert got == {"a": (5000, 600.0, False), "b": (1, 650.0, False)}
-    assert F is not None and pa is not None and pq is not None and pytest is not None

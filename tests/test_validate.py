@@ -2,7 +2,6 @@ import collections
 import os
 
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from telemetra.operators import validate
 from telemetra.sources import broker
@@ -111,4 +110,3 @@ def test_read_topics_orders_by_broker_time_then_partition_offset(spark):
     got = {(r.topic, r.partition, r.offset): r.seq
            for r in broker.read_topics(helpers.topic_records(spark, rows)).collect()}
     assert got == {("t", 0, 9): 1, ("t", 1, 5): 2, ("t", 0, 1): 3, ("u", 0, 0): 1}
-    assert F is not None

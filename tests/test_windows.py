@@ -1,6 +1,5 @@
 import math
 
-from pyspark.sql import functions as F
 
 from telemetra.operators import windows
 import helpers
@@ -73,4 +72,3 @@ def test_aligned_readings(spark):
                                   ("sensors-a-BH1750-illumination", 3, 20), ("sensors-a-X-y", 4, 1)])
     r = windows.aligned_readings(df).first()
     assert (r.co2, r.illumination, r.temperature) == (500.0, 20.0, None)
-    assert F is not None

@@ -13,9 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telemetra.functions.timecols import MS_PER_HOUR, ms_to_timestamp, timestamp_ms
+from telemetra.functions.timecols import MS_PER_MINUTE, ms_to_timestamp, timestamp_ms
 
-LABEL_BUCKET_MS = MS_PER_HOUR
+# Observations last minutes to hours; ten-minute buckets keep the copies of a
+# label few while splitting a flooding source's readings into small groups.
+LABEL_BUCKET_MS = 10 * MS_PER_MINUTE
 
 
 def clean_labels(labels: DataFrame) -> DataFrame:
@@ -43,15 +45,22 @@ def presence_rule_accuracy(presence: DataFrame, labels: DataFrame,
     """
     lab = _bucketed(clean_labels(labels), bucket_ms).select(
         "source_id", "bucket", "observed_from", "observed_to", F.col("occupied").alias("label"))
-    readings = presence.select("source_id", "ts_ms", F.col("occupied").alias("rule"),
-                               F.floor(F.col("ts_ms") / bucket_ms).alias("bucket"))
+    # Readings at the same instant with the same flag pair identically, so they
+    # are counted before the join (map-side combined), not joined one by one.
+    readings = (presence.groupBy("source_id", F.floor(F.col("ts_ms") / bucket_ms).alias("bucket"), "ts_ms",
+                                 F.col("occupied").alias("rule"))
+                .agg(F.count(F.lit(1)).alias("n")))
     t = ms_to_timestamp(F.col("ts_ms"))
     pairs = (readings.join(lab, ["source_id", "bucket"])
              .where((F.col("observed_from") <= t) & (t < F.col("observed_to"))))
-    rule, label = F.col("rule"), F.col("label")
+    rule, label, n = F.col("rule"), F.col("label"), F.col("n")
+
+    def pairs_where(cond):
+        return F.coalesce(F.sum(F.when(cond, n)), F.lit(0)).cast("bigint")
+
     return (pairs.groupBy("source_id")
-            .agg(F.count_if(rule & label).alias("tp"), F.count_if(rule & ~label).alias("fp"),
-                 F.count_if(~rule & label).alias("fn"), F.count_if(~rule & ~label).alias("tn"))
+            .agg(pairs_where(rule & label).alias("tp"), pairs_where(rule & ~label).alias("fp"),
+                 pairs_where(~rule & label).alias("fn"), pairs_where(~rule & ~label).alias("tn"))
             .withColumn("accuracy", (F.col("tp") + F.col("tn")) /
                         (F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn"))))
 

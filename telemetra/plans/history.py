@@ -100,7 +100,7 @@ def merge_occupancy_state(presence_rows: DataFrame, table: str) -> DataFrame:
     stored = tables.read_versioned(spark, table, STATE_SCHEMA)
     merged = candidates if stored is None else candidates.unionByName(stored)
     newest = presence.latest_per(merged, "source_id", cols)
-    return spark.read.parquet(tables.write_version(newest.coalesce(1), table))
+    return spark.read.parquet(tables.write_version(newest, table))
 
 
 def occupancy_state(spark: SparkSession, table: str) -> DataFrame:

@@ -15,6 +15,7 @@ topic, optionally mirrored to the console.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from telemetra.operators import encode, presence, validate, windows
 from telemetra.sinks import broker as broker_sink
@@ -44,15 +45,23 @@ def run_analytics_job(spark: SparkSession, records: DataFrame, work_dir: str,
                       output_topic: str = OUTPUT_TOPIC, console: bool = False) -> DataFrame:
     """Run the job over stored broker records and return the messages it published.
 
-    Writes the quarantine to ``<work_dir>/quarantine``; publishes to
-    ``output_topic`` on ``servers`` or, without a broker, to the archive
-    ``<work_dir>/output``.
+    Writes the quarantine to ``<work_dir>/quarantine``; publishes ``topic,payload``
+    lines to ``output_topic`` on ``servers`` or, without a broker, to the
+    archive ``<work_dir>/output``, which is then read back (messages are
+    computed and written once).
     """
     append_quarantine(validate.rejected_records(records), f"{work_dir}/quarantine")
     messages = analytics_messages(broker.read_multiplexed(records), owner)
-    messages.write.mode("errorifexists").parquet(f"{work_dir}/messages")
-    published = spark.read.parquet(f"{work_dir}/messages")
-    broker_sink.write_multiplexed(published, servers, output_topic, path=f"{work_dir}/output")
+    if servers:
+        broker_sink.write_multiplexed(messages, servers, output_topic)
+        published = messages
+    else:
+        broker_sink.write_multiplexed(messages, None, output_topic, path=f"{work_dir}/output")
+        line = F.col("value")
+        # Topics never contain a comma (validated lines have exactly three fields).
+        published = spark.read.parquet(f"{work_dir}/output").select(
+            F.substring_index(line, ",", 1).alias("topic"),
+            F.expr("substring(value, instr(value, ',') + 1)").alias("payload"))
     if console:
         broker_sink.mirror_to_console(published)
     return published

@@ -10,6 +10,7 @@ quarantined and touch no state.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from telemetra.operators import encode, presence, rolling, validate
 from telemetra.sinks import broker as broker_sink
@@ -27,10 +28,17 @@ def control_messages(topic_records: DataFrame) -> DataFrame:
 
 def run_control_job(spark: SparkSession, records: DataFrame, work_dir: str,
                     servers: str | None = None) -> DataFrame:
-    """Run the job over stored broker records; returns the messages it published."""
+    """Run the job over stored broker records; returns the messages it published.
+
+    Bad payloads go to ``<work_dir>/quarantine``; each message is published to
+    its own topic on ``servers`` or, without a broker, to the archive
+    ``<work_dir>/output`` (read back as ``topic, payload``).
+    """
     topic_records = broker.topic_payloads(records)
     validate.rejected_topic_values(topic_records).write.mode("append").parquet(f"{work_dir}/quarantine")
-    control_messages(topic_records).write.mode("errorifexists").parquet(f"{work_dir}/messages")
-    published = spark.read.parquet(f"{work_dir}/messages")
-    broker_sink.write_routed(published, servers, path=f"{work_dir}/output")
-    return published
+    messages = control_messages(topic_records)
+    if servers:
+        broker_sink.write_routed(messages, servers)
+        return messages
+    broker_sink.write_routed(messages, None, path=f"{work_dir}/output")
+    return spark.read.parquet(f"{work_dir}/output").select("topic", F.col("value").alias("payload"))

@@ -103,3 +103,18 @@ def test_approximate_reports_meet_their_bounds(spark, data_dir):
                 <= 0.05 * len(exact[int(r.hour.timestamp()) // 3600]))
     assert len(rows) == len(exact) and close >= 0.95 * len(rows)
     assert all(r.sources_approx >= 1 for r in rows)
+
+
+def test_jobs_publish_exactly_their_messages(spark, data_dir, tmp_path):
+    from telemetra.plans.feed import feed_records, topic_feed
+    from telemetra.sources import broker
+    folder = os.path.join(data_dir, "sf0.001")
+    records = feed_records(spark, folder)
+    published = analytics.run_analytics_job(spark, records, str(tmp_path / "a"))
+    direct = analytics.analytics_messages(broker.read_multiplexed(records))
+    assert collections.Counter(map(tuple, published.collect())) == collections.Counter(map(tuple, direct.collect()))
+    assert spark.read.parquet(str(tmp_path / "a" / "quarantine")).count() == catalog.rejected_records(spark, folder).count()
+    topics = topic_feed(spark, folder)
+    routed = control.run_control_job(spark, topics, str(tmp_path / "c"))
+    direct = control.control_messages(broker.topic_payloads(topics))
+    assert collections.Counter(map(tuple, routed.collect())) == collections.Counter(map(tuple, direct.collect()))

@@ -319,6 +319,9 @@ def downsample_history_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- Streams ------------------------------------------------------------------------------
 
+MESSAGE_SCHEMA = "topic string, payload string"
+
+
 def _drain_to_files(spark: SparkSession, name: str, stream: DataFrame, mode: str = "append") -> DataFrame:
     work = run_folder(spark, name)
     stream_jobs.drain(stream_jobs.to_files(stream, f"{work}/out", f"{work}/checkpoint", mode=mode,
@@ -349,15 +352,12 @@ def presence_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def analytics_job_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages of the streaming analytics job; a companion query quarantines rejects as they arrive."""
+    """Messages of the streaming analytics job (its quarantine is written alongside)."""
     work = run_folder(spark, "analytics-stream")
-    quarantine = stream_jobs.to_files(stream_ops.quarantine_stream(_feed_stream(spark, tables_dir)),
-                                      f"{work}/quarantine", f"{work}/quarantine-checkpoint", available_now=True)
-    messages = stream_ops.analytics_stream(_feed_stream(spark, tables_dir))
-    published = stream_jobs.to_files(messages, f"{work}/out", f"{work}/checkpoint", available_now=True)
-    stream_jobs.drain(quarantine)
-    stream_jobs.drain(published)
-    return spark.read.schema(messages.schema).parquet(f"{work}/out")
+    queries = stream_jobs.start_analytics_job(_feed_stream(spark, tables_dir), work, available_now=True)
+    for query in queries.values():
+        stream_jobs.drain(query)
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(f"{work}/out")
 
 
 def quarantine_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -380,15 +380,12 @@ def rolling_mean_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def control_job_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Routed messages of the streaming control job; a companion query quarantines bad payloads."""
+    """Routed messages of the streaming control job (bad payloads quarantined alongside)."""
     work = run_folder(spark, "control-stream")
-    quarantine = stream_jobs.to_files(stream_ops.topic_quarantine_stream(_topic_stream(spark, tables_dir)),
-                                      f"{work}/quarantine", f"{work}/quarantine-checkpoint", available_now=True)
-    messages = stream_ops.control_stream(_topic_stream(spark, tables_dir))
-    published = stream_jobs.to_files(messages, f"{work}/out", f"{work}/checkpoint", available_now=True)
-    stream_jobs.drain(quarantine)
-    stream_jobs.drain(published)
-    return spark.read.schema(messages.schema).parquet(f"{work}/out")
+    queries = stream_jobs.start_control_job(_topic_stream(spark, tables_dir), work, available_now=True)
+    for query in queries.values():
+        stream_jobs.drain(query)
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(f"{work}/out")
 
 
 def occupancy_status_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

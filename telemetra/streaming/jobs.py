@@ -84,3 +84,59 @@ def history_archive_stream(records: DataFrame, table: str, checkpoint: str,
         history.archive_increment(batch, table)
 
     return to_batches(records, merge, checkpoint, available_now=available_now)
+
+
+def to_console(stream: DataFrame, checkpoint: str, rows: int = 20,
+               available_now: bool = False) -> StreamingQuery:
+    """Mirror a stream to standard output (for operators watching the feed)."""
+    writer = (stream.writeStream.format("console").option("truncate", "false").option("numRows", rows)
+              .option("checkpointLocation", checkpoint))
+    return _trigger(writer, available_now, None).start()
+
+
+def start_analytics_job(records: DataFrame, work_dir: str, owner: str | None = None,
+                        servers: str | None = None, output_topic: str = "fvtt", console: bool = False,
+                        available_now: bool = False) -> dict[str, StreamingQuery]:
+    """Start the streaming analytics job: quarantine, published messages and an optional console mirror.
+
+    Each part is its own query with its own checkpoint below ``work_dir``, so
+    each resumes where it stopped.  Without ``servers`` messages go to the
+    parquet archive ``<work_dir>/out`` as ``topic, payload``.
+    """
+    from pyspark.sql import functions as F
+
+    from telemetra.operators.encode import DEFAULT_OWNER
+    from telemetra.streaming import operators as ops
+
+    messages = ops.analytics_stream(records, owner or DEFAULT_OWNER)
+    started = {"quarantine": to_files(ops.quarantine_stream(records), f"{work_dir}/quarantine",
+                                      f"{work_dir}/quarantine-checkpoint", available_now=available_now)}
+    if servers:
+        lines = messages.select(F.concat(F.col("topic"), F.lit(","), F.col("payload")).alias("value"))
+        started["messages"] = to_broker(lines, servers, f"{work_dir}/checkpoint", topic=output_topic,
+                                        available_now=available_now)
+    else:
+        started["messages"] = to_files(messages, f"{work_dir}/out", f"{work_dir}/checkpoint",
+                                       available_now=available_now)
+    if console:
+        started["console"] = to_console(messages, f"{work_dir}/console-checkpoint", available_now=available_now)
+    return started
+
+
+def start_control_job(records: DataFrame, work_dir: str, servers: str | None = None,
+                      available_now: bool = False) -> dict[str, StreamingQuery]:
+    """Start the streaming control job: quarantine of bad payloads and routed messages."""
+    from pyspark.sql import functions as F
+
+    from telemetra.streaming import operators as ops
+
+    messages = ops.control_stream(records)
+    started = {"quarantine": to_files(ops.topic_quarantine_stream(records), f"{work_dir}/quarantine",
+                                      f"{work_dir}/quarantine-checkpoint", available_now=available_now)}
+    if servers:
+        routed = messages.select("topic", F.col("payload").alias("value"))
+        started["messages"] = to_broker(routed, servers, f"{work_dir}/checkpoint", available_now=available_now)
+    else:
+        started["messages"] = to_files(messages, f"{work_dir}/out", f"{work_dir}/checkpoint",
+                                       available_now=available_now)
+    return started

@@ -32,9 +32,19 @@ def latest_readings(readings: DataFrame) -> DataFrame:
 
 
 def redelivered_lines(records: DataFrame) -> DataFrame:
-    """Lines held by two or more distinct broker records (redelivered with a new offset)."""
-    return (records.select(utf8_text(F.col("value")).alias("line"), "timestamp")
-            .where(F.col("line").isNotNull())
+    """Lines held by two or more distinct broker records (redelivered with a new offset).
+
+    Input: records landed once each.  Most lines are unique, so grouping by
+    the full text would shuffle every line.  A first pass counts a 64-bit
+    hash of each line instead (partially aggregated, eight bytes per record
+    cross the network); only records whose hash occurs twice or more (a
+    collision merely adds a candidate) are grouped by their exact text.
+    """
+    lines = (records.select(utf8_text(F.col("value")).alias("line"), "timestamp")
+             .where(F.col("line").isNotNull())
+             .withColumn("_h", F.xxhash64("line")))
+    repeated = lines.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_h")
+    return (lines.join(repeated, "_h", "left_semi")
             .groupBy("line")
             .agg(F.count(F.lit(1)).alias("copies"), F.min("timestamp").alias("first_seen"),
                  F.max("timestamp").alias("last_seen"))
@@ -203,13 +213,18 @@ def approx_value_quantiles(readings: DataFrame, accuracy: int = 10_000) -> DataF
 
 
 def topic_feed_quality(records: DataFrame) -> DataFrame:
-    """Per per-series topic: rows landed, distinct records, valid numeric and quarantined ones."""
+    """Per per-series topic: rows landed, distinct records, valid numeric and quarantined ones.
+
+    Payloads are parsed row by row first, so the per-record aggregation holds
+    only fixed-width values (a count and the parsed number).
+    """
     from telemetra.operators.validate import with_payload_value
-    per_record = (records.groupBy("topic", "partition", "offset")
+    parsed = with_payload_value(records.select("topic", "partition", "offset",
+                                               utf8_text(F.col("value")).alias("payload")))
+    per_record = (parsed.groupBy("topic", "partition", "offset")
                   .agg(F.count(F.lit(1)).alias("rows"), F.first("value").alias("value")))
-    valued = with_payload_value(per_record.select("topic", "rows", utf8_text(F.col("value")).alias("payload")))
     v = F.col("value")
-    return (valued.groupBy("topic")
+    return (per_record.groupBy("topic")
             .agg(F.sum("rows").alias("loaded"), F.count(F.lit(1)).alias("records"),
                  F.count(v).alias("valid"),
                  F.count_if(F.isnan(v) | (F.abs(v) == float("inf"))).alias("nan_or_inf"))

@@ -44,8 +44,13 @@ def read_multiplexed(records: DataFrame, topic: str = MULTIPLEXED_TOPIC) -> Data
 
 
 def dedupe_records(records: DataFrame) -> DataFrame:
-    """One row per broker record: rows equal in (topic, partition, offset) were landed twice."""
-    return records.dropDuplicates(RECORD_ID)
+    """One row per broker record: rows equal in (topic, partition, offset) were landed twice.
+
+    Landed copies of a record are identical rows, so a plain ``distinct``
+    removes them; it aggregates by hash, whereas keeping the first of the
+    binary columns per record id would force a sort of the whole feed.
+    """
+    return records.distinct()
 
 
 def topic_payloads(records: DataFrame) -> DataFrame:

@@ -230,3 +230,20 @@ def topic_feed_quality(records: DataFrame) -> DataFrame:
                  F.count_if(F.isnan(v) | (F.abs(v) == float("inf"))).alias("nan_or_inf"))
             .select("topic", "loaded", "records", "valid", (F.col("records") - F.col("valid")).alias("invalid"),
                     "nan_or_inf"))
+
+
+# Boards report each series about every 15 seconds: 5760 readings a day.
+EXPECTED_PER_SERIES_DAY = 86_400_000 // 15_000
+
+
+def source_completeness(readings: DataFrame) -> DataFrame:
+    """Per source and UTC day: reporting series, readings, and readings against the expected cadence.
+
+    Input: readings of records landed once.  ``completeness`` is readings
+    divided by (series x 5760); a failing board or sensor shows as a low share.
+    """
+    return (readings.withColumns({"source_id": source_of(F.col("topic")), "day": utc_day(F.col("ts_ms"))})
+            .groupBy("source_id", "day")
+            .agg(F.count_distinct("topic").alias("series"), F.count(F.lit(1)).alias("readings"))
+            .withColumn("expected", F.col("series") * EXPECTED_PER_SERIES_DAY)
+            .withColumn("completeness", F.col("readings") / F.col("expected")))

@@ -151,6 +151,10 @@ def late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_ops.late_readings(feed_readings(spark, tables_dir, deduped=True, arrival=True))
 
 
+def source_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_ops.source_completeness(feed_readings(spark, tables_dir, deduped=True))
+
+
 def top_series_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_ops.top_series_by_day(feed_readings(spark, tables_dir))
 

@@ -259,6 +259,12 @@ r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY readings DESC, enco
              readings / sum(readings) OVER (PARTITION BY day) AS share FROM c)
 SELECT day, rank::INTEGER AS rank, topic, readings, share FROM r WHERE rank <= 10""")
 
+SOURCE_COMPLETENESS_SQL = _with(DEDUPED_READINGS_CTE, """
+SELECT source_id, (DATE '1970-01-01' + floor(ts_ms / 86400000)::INTEGER) AS day, count(DISTINCT topic) AS series,
+       count(*) AS readings, count(DISTINCT topic) * 5760 AS expected,
+       count(*) / (count(DISTINCT topic) * 5760) AS completeness
+FROM readings GROUP BY 1, 2""")
+
 _DELAY = "(floor(epoch_us(\"timestamp\") / 1000)::BIGINT - ts_ms)"
 
 INGEST_DELAY_STATS_SQL = _with(DEDUPED_READINGS_CTE, f"""

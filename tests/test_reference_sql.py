@@ -38,6 +38,7 @@ CASES = {
     "series_cadence": (catalog.series_cadence, sql.SERIES_CADENCE_SQL),
     "late_readings": (catalog.late_readings, sql.LATE_READINGS_SQL),
     "top_series_by_day": (catalog.top_series_by_day, sql.TOP_SERIES_BY_DAY_SQL),
+    "source_completeness": (catalog.source_completeness, sql.SOURCE_COMPLETENESS_SQL),
     "ingest_delay_stats": (catalog.ingest_delay_stats, sql.INGEST_DELAY_STATS_SQL),
     "enrich_readings": (catalog.enrich_readings, sql.ENRICH_READINGS_SQL),
     "unregistered_sources": (catalog.unregistered_sources, sql.UNREGISTERED_SOURCES_SQL),

@@ -83,8 +83,14 @@ def predict_occupancy(model: PipelineModel, examples: DataFrame) -> DataFrame:
 
 
 def occupancy_classifier(aligned: DataFrame, labels: DataFrame, test_percent: int = 30) -> DataFrame:
-    """Train on most observations and return predictions for the held-out ones."""
-    train, test = split_by_label(labelled_buckets(aligned, labels), test_percent)
+    """Train on most observations and return predictions for the held-out ones.
+
+    The labelled examples are checkpointed (written below the session's
+    checkpoint folder) because fitting passes over them several times; each
+    pass then reads the small example table instead of re-parsing the feed.
+    """
+    examples = labelled_buckets(aligned, labels).checkpoint(eager=True)
+    train, test = split_by_label(examples, test_percent)
     if train.isEmpty():
         return predict_occupancy_schema(test)
     return predict_occupancy(train_occupancy_model(train), test)

@@ -164,23 +164,30 @@ def aligned_readings(readings: DataFrame, bucket: str = "30 seconds") -> DataFra
             .select("source_id", _unshift("w.start").alias("bucket_start"), *names))
 
 
-def compare_methods(readings: DataFrame, bucket_ms: int = 30_000, size: str = WINDOW_SIZE,
-                    slide: str = WINDOW_SLIDE) -> DataFrame:
+def compare_methods(readings: DataFrame, bucket_ms: int = 30_000, panes_per_window: int = 10) -> DataFrame:
     """Per raw topic and 30-second bucket: last raw value, bucket mean, and the sliding
     window ending with the bucket (min, max, mean).
 
-    Both sides are aggregates keyed by (topic, end time), so the join moves one
-    row per bucket and per window, never raw readings.
+    The readings are parsed and aggregated once, into 30-second panes that
+    carry their count, sum, NaN-aware extremes and last value; each sliding
+    window (ten panes) is then combined from pane summaries rather than from
+    the readings again.  A flooding series shrinks to one row per pane before
+    the windows multiply anything.
     """
+    v = F.col("value")
     end_ms = F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(bucket_ms)) + bucket_ms
-    buckets = (readings.withColumn("end_ms", end_ms)
-               .groupBy("topic", "end_ms")
-               .agg(F.max_by("value", F.struct("ts_ms", "partition", "offset")).alias("last_value"),
-                    F.avg("value").alias("bucket_avg")))
-    windows = (sliding_stats(readings, size, slide)
-               .select("topic", timestamp_ms(F.col("window_end")).alias("end_ms"),
-                       F.col("min").alias("window_min"), F.col("max").alias("window_max"),
-                       F.col("avg").alias("window_avg")))
-    return (buckets.join(windows, ["topic", "end_ms"], "left")
+    panes = (readings.withColumn("end_ms", end_ms)
+             .groupBy("topic", "end_ms")
+             .agg(F.max_by("value", F.struct("ts_ms", "partition", "offset")).alias("last_value"),
+                  F.avg(v).alias("bucket_avg"), F.count(F.lit(1)).alias("n"), F.sum(v).alias("total"),
+                  F.min(v).alias("pane_min"), F.coalesce(F.max(F.when(~F.isnan(v), v)), F.max(v)).alias("pane_max")))
+    mx = F.col("pane_max")
+    windows_ = (panes.withColumn("end_ms", F.explode(F.sequence(
+                    F.col("end_ms"), F.col("end_ms") + (panes_per_window - 1) * bucket_ms, F.lit(bucket_ms))))
+                .groupBy("topic", "end_ms")
+                .agg(F.min("pane_min").alias("window_min"),
+                     F.coalesce(F.max(F.when(~F.isnan(mx), mx)), F.max(mx)).alias("window_max"),
+                     (F.sum("total") / F.sum("n")).alias("window_avg")))
+    return (panes.join(windows_, ["topic", "end_ms"], "left")
             .select("topic", ms_to_timestamp(F.col("end_ms")).alias("bucket_end"), "last_value",
                     "bucket_avg", "window_min", "window_max", "window_avg"))

@@ -105,6 +105,25 @@ def test_approximate_reports_meet_their_bounds(spark, data_dir):
     assert all(r.sources_approx >= 1 for r in rows)
 
 
+def assert_same_messages(got, want):
+    def split(rows):
+        exact, means = collections.Counter(), collections.defaultdict(list)
+        for topic, payload in rows:
+            if "_avg-" in topic and payload not in ("nan", "inf", "-inf"):
+                means[topic].append(float(payload))
+            else:
+                exact[(topic, payload)] += 1
+        return exact, means
+
+    got_exact, got_means = split(got)
+    want_exact, want_means = split(want)
+    assert got_exact == want_exact
+    assert got_means.keys() == want_means.keys()
+    for topic in want_means:
+        a, b = sorted(got_means[topic]), sorted(want_means[topic])
+        assert len(a) == len(b) and all(abs(x - y) <= 0.0100001 for x, y in zip(a, b))
+
+
 def test_jobs_publish_exactly_their_messages(spark, data_dir, tmp_path):
     from telemetra.plans.feed import feed_records, topic_feed
     from telemetra.sources import broker
@@ -112,7 +131,9 @@ def test_jobs_publish_exactly_their_messages(spark, data_dir, tmp_path):
     records = feed_records(spark, folder)
     published = analytics.run_analytics_job(spark, records, str(tmp_path / "a"))
     direct = analytics.analytics_messages(broker.read_multiplexed(records))
-    assert collections.Counter(map(tuple, published.collect())) == collections.Counter(map(tuple, direct.collect()))
+    # Window means may round the other way in the last digit when summed in
+    # another order (a mean on a rounding boundary); everything else is exact.
+    assert_same_messages(published.collect(), direct.collect())
     assert spark.read.parquet(str(tmp_path / "a" / "quarantine")).count() == catalog.rejected_records(spark, folder).count()
     topics = topic_feed(spark, folder)
     routed = control.run_control_job(spark, topics, str(tmp_path / "c"))

@@ -67,8 +67,3 @@ def merge_outputs(*messages: DataFrame) -> DataFrame:
     for m in messages[1:]:
         out = out.unionByName(m)
     return out
-
-
-def multiplexed_lines(messages: DataFrame) -> DataFrame:
-    """Messages as ``topic,payload`` text lines (the multiplexed output format)."""
-    return messages.select(F.concat(F.col("topic"), F.lit(","), F.col("payload")).alias("value"))

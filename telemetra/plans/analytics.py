@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra.operators import encode, presence, validate, windows
-from telemetra.functions.text import utf8_text
 from telemetra.sinks import broker as broker_sink
 from telemetra.sinks.tables import append_quarantine
+from telemetra.plans.feed import stage_classified, staged_readings, staged_rejects
 from telemetra.sources import broker
 
 OUTPUT_TOPIC = "fvtt"
@@ -47,24 +47,6 @@ def analytics_messages(lines: DataFrame, owner: str = encode.DEFAULT_OWNER,
     return messages_from_readings(validate.parse_readings(lines), owner, size, slide, delay)
 
 
-def stage_classified(records: DataFrame, path: str, topic: str = broker.MULTIPLEXED_TOPIC) -> None:
-    """Validate every line once and store the outcome, partitioned by accepted or not.
-
-    Parsing is the costly step, and both the quarantine and the messages need
-    it; a staged table (raw bytes kept only for rejects) is cheaper to write
-    than a second parse, and it cuts the lineage so a lost executor does not
-    force the feed to be parsed again.
-    """
-    lines = (records.where(F.col("topic") == topic)
-             .select("partition", "offset", "timestamp", F.col("value").alias("raw"),
-                     utf8_text(F.col("value")).alias("line")))
-    ok = F.col("outcome") == validate.ACCEPTED
-    (validate.with_outcome(lines)
-     .select("partition", "offset", "timestamp", F.when(~ok, F.col("raw")).alias("raw"), "outcome",
-             "topic", "ts_ms", "value", ok.alias("accepted"))
-     .write.mode("errorifexists").partitionBy("accepted").parquet(path))
-
-
 def run_analytics_job(spark: SparkSession, records: DataFrame, work_dir: str,
                       owner: str = encode.DEFAULT_OWNER, servers: str | None = None,
                       output_topic: str = OUTPUT_TOPIC, console: bool = False) -> DataFrame:
@@ -75,13 +57,9 @@ def run_analytics_job(spark: SparkSession, records: DataFrame, work_dir: str,
     ``topic,payload`` lines to ``output_topic`` on ``servers`` or, without a
     broker, to the archive ``<work_dir>/output``, which is read back.
     """
-    stage_classified(records, f"{work_dir}/classified")
-    staged = spark.read.parquet(f"{work_dir}/classified")
-    accepted = F.col("accepted").cast("boolean")  # partition values are read back as text
-    rejected = staged.where(~accepted).select(
-        "partition", "offset", "timestamp", "raw", F.col("outcome").alias("reason"))
-    append_quarantine(rejected, f"{work_dir}/quarantine")
-    readings = staged.where(accepted).select("partition", "offset", "topic", "ts_ms", "value")
+    staged = stage_classified(records, f"{work_dir}/classified")
+    append_quarantine(staged_rejects(staged), f"{work_dir}/quarantine")
+    readings = staged_readings(staged)
     messages = messages_from_readings(readings, owner)
     if servers:
         broker_sink.write_multiplexed(messages, servers, output_topic)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from telemetra.functions.text import utf8_text
 from telemetra.operators import validate
 from telemetra.sources import broker
 from telemetra.sources.tables import read_table
@@ -60,3 +61,38 @@ def topic_values(spark: SparkSession, tables_dir: str, numbered: bool = True) ->
     """Valid numeric per-series values; ``numbered`` adds the arrival ``seq``."""
     records = topic_records(spark, tables_dir) if numbered else broker.topic_payloads(topic_feed(spark, tables_dir))
     return validate.parse_topic_values(records)
+
+
+def stage_classified(records: DataFrame, path: str, topic: str = broker.MULTIPLEXED_TOPIC) -> DataFrame:
+    """Validate every line once and store the outcome, partitioned by accepted or not.
+
+    Parsing is the costly step, and both the quarantine and the messages need
+    it; a staged table (raw bytes kept only for rejects) is cheaper to write
+    than a second parse, and it cuts the lineage so a lost executor does not
+    force the feed to be parsed again.
+    """
+    lines = (records.where(F.col("topic") == topic)
+             .select("partition", "offset", "timestamp", F.col("value").alias("raw"),
+                     utf8_text(F.col("value")).alias("line")))
+    ok = F.col("outcome") == validate.ACCEPTED
+    (validate.with_outcome(lines)
+     .select("partition", "offset", "timestamp", F.when(~ok, F.col("raw")).alias("raw"), "outcome",
+             "topic", "ts_ms", "value", ok.alias("accepted"))
+     .write.mode("errorifexists").partitionBy("accepted").parquet(path))
+    return records.sparkSession.read.parquet(path)
+
+
+def _accepted() -> Column:
+    return F.col("accepted").cast("boolean")  # partition values are read back as text
+
+
+def staged_rejects(staged: DataFrame) -> DataFrame:
+    """Quarantine rows (``partition, offset, timestamp, raw, reason``) of a staged table."""
+    return staged.where(~_accepted()).select("partition", "offset", "timestamp", "raw",
+                                             F.col("outcome").alias("reason"))
+
+
+def staged_readings(staged: DataFrame, arrival: bool = False) -> DataFrame:
+    """Accepted readings of a staged table; ``arrival`` keeps broker ``timestamp``."""
+    cols = ["partition", "offset"] + (["timestamp"] if arrival else []) + ["topic", "ts_ms", "value"]
+    return staged.where(_accepted()).select(*cols)

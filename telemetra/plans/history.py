@@ -9,6 +9,8 @@ from pyspark.sql import types as T
 from telemetra.functions.timecols import timestamp_ms, utc_day
 from telemetra.functions.topics import with_topic_dimensions
 from telemetra.operators import presence, validate, windows
+from telemetra.plans.feed import stage_classified, staged_readings, staged_rejects
+from telemetra.session import run_folder
 from telemetra.sinks import tables
 from telemetra.sources import broker
 
@@ -18,7 +20,10 @@ ARCHIVE_COLUMNS = ["partition", "offset", "topic", "source_id", "sensor", "data_
 
 def archive_rows(records: DataFrame) -> DataFrame:
     """One history row per accepted broker record, with dimensions and the UTC ``day``."""
-    readings = validate.parse_readings(broker.read_multiplexed(broker.dedupe_records(records)))
+    return _to_archive(validate.parse_readings(broker.read_multiplexed(broker.dedupe_records(records))))
+
+
+def _to_archive(readings: DataFrame) -> DataFrame:
     return (with_topic_dimensions(readings).withColumn("day", utc_day(F.col("ts_ms")))
             .select(*ARCHIVE_COLUMNS))
 
@@ -27,12 +32,18 @@ def archive_increment(records: DataFrame, table: str, quarantine: str | None = N
     """Merge an increment of broker records into the day-partitioned history table.
 
     Records already stored (same partition and offset) are skipped, so reruns
-    and overlapping increments add nothing twice; redelivered lines with a
-    new offset are new records and are stored.
+    and overlapping increments add nothing twice (twice-landed copies within
+    the increment too); redelivered lines with a new offset are new records
+    and are stored.  With ``quarantine``, lines are validated once into a
+    staged table that feeds both the quarantine and the archive.
     """
     if quarantine:
-        tables.append_quarantine(validate.rejected_records(records), quarantine)
-    tables.insert_new(archive_rows(records), table, ARCHIVE_KEY, "day")
+        staged = stage_classified(records, f"{run_folder(records.sparkSession, 'archive-staging')}/classified")
+        tables.append_quarantine(staged_rejects(staged), quarantine)
+        increment = _to_archive(staged_readings(staged))
+    else:
+        increment = archive_rows(records)
+    tables.insert_new(increment, table, ARCHIVE_KEY, "day")
 
 
 def read_archive(spark: SparkSession, table: str) -> DataFrame:

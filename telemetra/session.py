@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC for any calendar arithmetic, adaptive
 # execution for runtime re-planning (coalescing, skew splits, broadcasts that
@@ -38,7 +39,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Sinks, state tables and streaming checkpoints live below it, so every
-    executor sees the same files and a lost executor loses nothing.
+    executor sees the same files and a lost executor loses nothing.  Where the
+    setting is missing, a session inside one process gets a temporary folder;
+    on a cluster that would be a different folder on every machine, so there
+    the missing setting is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -46,12 +50,26 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every "
-            "executor can reach before running jobs that write tables")
+        if not in_one_process(spark.sparkContext.master):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every "
+                "executor can reach before running jobs that write tables")
+        root = tempfile.mkdtemp(prefix="telemetra-")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def in_one_process(master: str) -> bool:
+    """Whether a master runs its executors inside the driver's own process."""
+    return master == "local" or master.startswith("local[")
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a checkpoint on shared storage."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/telemetra/{name}-{uuid.uuid4().hex[:12]}"
@@ -63,13 +81,11 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by executor Python workers, as ``--py-files`` would.
 
-    Only the streaming rolling mean runs Python on executors; it calls this
-    before starting.  A deployment that installs the package on every node
+    Operators that run Python on executors call this first.  A deployment that installs the package on every node
     makes it a no-op in effect.
     """
     import os
     import shutil
-    import tempfile
 
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:

@@ -57,13 +57,15 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one stored table with its declared schema."""
+    """Read one stored table with its declared schema; its times are UTC."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one stored table (a file or a folder of files) as a stream."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     path = table_path(tables_dir, name)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:

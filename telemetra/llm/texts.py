@@ -8,6 +8,7 @@ of a polynomial over the bytes give the hash of any span as one difference.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -62,12 +63,22 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
             start = end
 
 
-def word_hashes(column: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of a text column, and where each row's words begin.
+class Words(NamedTuple):
+    """The words of a text column: bytes ``data[starts[k]:ends[k]]`` for word ``k``.
 
-    Row ``i`` has the words ``hashes[bounds[i]:bounds[i + 1]]``; a null text has
-    none.  ``lower`` treats A-Z as a-z.
+    Row ``i`` has the words ``bounds[i]`` to ``bounds[i + 1]``; its text is
+    ``data[rows[i]:rows[i + 1]]``.  A null text has no bytes.
     """
+
+    data: np.ndarray
+    rows: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    bounds: np.ndarray
+
+
+def find_words(column: pa.Array) -> Words:
+    """Locate all words of a text column at once."""
     column = pc.fill_null(column.cast(pa.large_string()), "")
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
     raw = column.buffers()[2]
@@ -80,8 +91,18 @@ def word_hashes(column: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.n
     open_after = np.concatenate([inside, [False]])[1:] & ~row_edge[1:]
     starts = np.flatnonzero(inside & ~open_before)
     ends = np.flatnonzero(inside & ~open_after) + 1
-    codes = (_LOWER_CODES if lower else _BYTE_CODES)[data]
-    return _span_hashes(codes, starts, ends), np.searchsorted(starts, offsets)
+    return Words(data, offsets, starts, ends, np.searchsorted(starts, offsets))
+
+
+def hash_words(words: Words, lower: bool = False) -> np.ndarray:
+    """One hash for each word; ``lower`` treats A-Z as a-z."""
+    return _span_hashes((_LOWER_CODES if lower else _BYTE_CODES)[words.data], words.starts, words.ends)
+
+
+def word_hashes(column: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of a text column, and where each row's words begin and end."""
+    words = find_words(column)
+    return hash_words(words, lower), words.bounds
 
 
 def sequence_hashes(words: np.ndarray, width: int) -> np.ndarray:

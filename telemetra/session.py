@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
 
@@ -65,8 +66,15 @@ def in_one_process(master: str) -> bool:
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a checkpoint on shared storage."""
+    """Compute ``df`` once and cut its lineage with a checkpoint on shared storage.
+
+    Spark deletes a finished step's shuffle files once the driver's garbage
+    collectors, Python's and then the JVM's, find its plan unused.  Collecting before each
+    step keeps the disk use of a long job near that of its largest step.
+    """
     checkpoint_root(df.sparkSession)
+    gc.collect()
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.checkpoint()
 
 

@@ -25,12 +25,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemetra.llm.components import connected_components
+from telemetra.llm.prefilter import split_by_keys
 from telemetra.llm.texts import mix, sequence_hashes, slices, word_hashes
 from telemetra.session import saved, ship_package
 
@@ -132,18 +132,27 @@ def _describe(words: int):
     return run
 
 
-def _near_in_block(percent: int):
+def _near_in_blocks(percent: int):
     """Pairs of a block in different components that their sketches allow to be linked."""
-    def run(block: pd.DataFrame) -> pd.DataFrame:
-        left, right = block[block.side != 2], block[block.side != 1]
-        bits = [np.frombuffer(b"".join(x.sketch), np.uint64).reshape(len(x), -1) for x in (left, right)]
-        out = []
-        for i, (node, component, size) in enumerate(zip(left.node, left.component, left["size"])):
-            distance = np.bitwise_count(bits[1] ^ bits[0][i]).sum(axis=1, dtype=np.int64)
-            near = ((distance * (100 + percent) <= (right["size"] + size) * (100 - percent))
-                    & (right.component != component) & ((right.node > node) | (right.side == 2))).to_numpy()
-            out.append(pd.DataFrame({"a": node, "b": right.node.to_numpy()[near]}))
-        return pd.concat(out) if out else pd.DataFrame({"a": [], "b": []}, dtype="int64")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            members = batch.column("members")
+            side, node, component, size = (
+                members.values.field(name).to_numpy() for name in ("side", "node", "component", "size"))
+            bits = np.frombuffer(b"".join(members.values.field("sketch").to_pylist()), np.uint64)
+            bits = bits.reshape(len(node), SKETCH_BITS // 64)
+            found = [np.zeros((2, 0), np.int64)]
+            ends = members.offsets.to_numpy()
+            for start, end in zip(ends[:-1], ends[1:]):
+                inner = np.arange(start, end)
+                right = inner[side[inner] != 1]
+                for i in inner[side[inner] != 2]:
+                    distance = np.bitwise_count(bits[right] ^ bits[i]).sum(axis=1, dtype=np.int64)
+                    near = right[(distance * (100 + percent) <= (size[right] + size[i]) * (100 - percent))
+                                 & (component[right] != component[i]) & ((node[right] > node[i]) | (side[i] == 1))]
+                    if len(near):
+                        found.append(np.stack([np.full(len(near), node[i]), node[near]]))
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, np.concatenate(found, axis=1))), names=["a", "b"])
     return run
 
 
@@ -165,13 +174,15 @@ def link_near_copies(documents: DataFrame, words: int = 5, percent: int = 80) ->
     shorter text is one shingle.  Two documents are linked when ``100 *
     intersection >= percent * union``.  Returns one row per input row:
     ``doc_id, n_shingles, component_id``, the smallest id that links reach.
-    Null, empty and blank texts have no shingles and are linked with nothing.
+    Null, empty and blank texts have no shingles and are linked with nothing, and
+    so are rows without an id.
     Rows that share an id are judged by their own text.
     """
     ship_package(documents.sparkSession)
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    texts = documents.select("text")
-    measured = saved(documents.mapInArrow(_measure(words), "doc_id long, n_shingles long, node long"))
+    texts = documents.where("doc_id IS NOT NULL").select("text")
+    measured = saved(documents.mapInArrow(_measure(words), "doc_id long, n_shingles long, node long")
+                     .withColumn("node", F.when(F.col("doc_id").isNotNull(), F.col("node"))))
 
     by_key = Window.partitionBy("key")
     group = F.struct(F.min("node").over(by_key).alias("leader"), F.max("node").over(by_key).alias("last"),
@@ -179,8 +190,12 @@ def link_near_copies(documents: DataFrame, words: int = 5, percent: int = 80) ->
     # Parts with the same nodes count once: they are told apart by these figures alone.
     members = saved(texts.mapInArrow(_look_up(words, percent), "key long, node long")
                     .select("node", group.alias("group")).where("group.leader < group.last").distinct())
-    sets = saved(texts.mapInArrow(_describe(words), "node long, size long, sketch binary, shingles array<long>")
-                 .join(members.select("node").distinct(), "node").dropDuplicates(["node"]))
+    nodes = members.select("node").distinct()
+    one_text_each = saved(measured.join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+                     .select("doc_id").distinct())
+    sets = saved(split_by_keys(documents, one_text_each, "doc_id")[0].join(one_text_each, "doc_id").select("text")
+                 .mapInArrow(_describe(words), "node long, size long, sketch binary, shingles array<long>")
+                 .join(nodes, "node").dropDuplicates(["node"]))
 
     to_leader = (members.select(F.col("group.leader").alias("a"), F.col("node").alias("b"))
                  .where("a <> b").distinct())
@@ -196,7 +211,9 @@ def link_near_copies(documents: DataFrame, words: int = 5, percent: int = 80) ->
               .select("group", F.least("own", other).alias("i"), F.greatest("own", other).alias("j"),
                       F.when(F.col("own") == other, 0).when(F.col("own") < other, 1).otherwise(2).alias("side"),
                       "node", "component", "size", "sketch"))
-    across = blocks.groupBy("group", "i", "j").applyInPandas(_near_in_block(percent), "a long, b long").distinct()
+    across = (blocks.groupBy("group", "i", "j")
+              .agg(F.collect_list(F.struct("side", "node", "component", "size", "sketch")).alias("members"))
+              .select("members").mapInArrow(_near_in_blocks(percent), "a long, b long").distinct())
     links = (_verified(across, sets, percent)
              .unionByName(stars.select(F.col("node").alias("a"), F.col("component").alias("b"))))
     classes = connected_components(links)
@@ -205,3 +222,15 @@ def link_near_copies(documents: DataFrame, words: int = 5, percent: int = 80) ->
     smallest = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return labelled.join(smallest, "component", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def keep_one_of_near_copies(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """The document with the smallest id of every group of ``link_near_copies``, all columns kept.
+
+    Documents that are linked with nothing stay, those without words or without an
+    id included.  Of rows that share an id one stays.
+    """
+    groups = link_near_copies(documents.select("doc_id", "text"), words, percent)
+    first = groups.where("doc_id = component_id").select("doc_id").distinct()
+    kept = documents.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.unionByName(documents.where("doc_id IS NULL"))

@@ -8,6 +8,8 @@ windows of a text are cut into runs that share an *anchor*, the smallest hash
 among the short word groups inside the window.  Equal windows have equal
 anchors, hence only runs with the same anchor can share a window:
 
+Only anchors that two documents share are kept.  Of those:
+
 1. Runs with equal contents are counted as one; of them only the smallest
    document id stays of interest.
 2. Where one anchor has runs with different contents, the single windows of one
@@ -26,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from telemetra.llm.prefilter import split_by_keys
 from telemetra.llm.texts import sequence_hashes, slices, word_hashes
 from telemetra.session import saved, ship_package
 
@@ -138,9 +141,12 @@ def remove_repeated_passages(documents: DataFrame, width: int = 50) -> DataFrame
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"),
                                  F.xxhash64("text").alias("text_key"), "text")
     texts = documents.where("doc_id IS NOT NULL")
-    runs = saved(texts.mapInArrow(
+    runs = texts.mapInArrow(
         _runs_of_windows(width),
-        "doc_id long, text_key long, anchor long, head long, tail long, windows int, first int"))
+        "doc_id long, text_key long, anchor long, head long, tail long, windows int, first int")
+    shared = (runs.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+              .where("low < high").select("anchor"))
+    runs = saved(runs.join(shared, "anchor"))
 
     contents = runs.groupBy(*_CONTENT).agg(F.min("doc_id").alias("earliest"))
     whole = (runs.join(contents, _CONTENT).where("earliest < doc_id")
@@ -149,16 +155,17 @@ def remove_repeated_passages(documents: DataFrame, width: int = 50) -> DataFrame
     varied = contents.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     listed = (runs.join(contents.join(varied, "anchor"), _CONTENT).where("earliest = doc_id")
               .groupBy(*_ROW).agg(F.collect_list(F.struct("anchor", "first", "windows")).alias("runs")))
-    # Both joins with the texts shuffle them alike, so Spark does it once.
-    windows = texts.join(listed, _ROW).mapInArrow(
-        _single_windows(width), "doc_id long, text_key long, anchor long, window long, first int")
+    listed = saved(listed)
+    windows = saved(split_by_keys(texts, listed, "text_key")[0].join(listed, _ROW).mapInArrow(
+        _single_windows(width), "doc_id long, text_key long, anchor long, window long, first int"))
     earliest = windows.groupBy("anchor", "window").agg(F.min("doc_id").alias("earliest"))
     single = (windows.join(earliest, ["anchor", "window"]).where("earliest < doc_id")
               .select(*_ROW, "first", (F.col("first") + width).alias("end")))
 
-    cuts = whole.unionByName(single).groupBy(*_ROW).agg(F.collect_list(F.struct("first", "end")).alias("cuts"))
-    without_id = documents.where("doc_id IS NULL").select("doc_id", "text")
-    return (texts.join(cuts, _ROW, "left").select("doc_id", "text", "cuts")
-            .unionByName(without_id, allowMissingColumns=True)).mapInArrow(
+    cuts = saved(whole.unionByName(single).groupBy(*_ROW)
+                 .agg(F.collect_list(F.struct("first", "end")).alias("cuts")))
+    to_cut, whole = split_by_keys(documents, cuts, "text_key")
+    return (to_cut.join(cuts, _ROW, "left").select("doc_id", "text", "cuts")
+            .unionByName(whole.select("doc_id", "text"), allowMissingColumns=True)).mapInArrow(
         _cut, "doc_id long, n_words long, n_removed long, "
               "removed array<struct<first: int, end: int>>, kept string")

@@ -32,8 +32,8 @@ from pyspark.sql import DataFrame
 from telemetra.llm.texts import slices
 from telemetra.session import ship_package
 
-#: Words kept with their tokens by each worker, and the longest such word.
-KEPT_WORDS, KEPT_CHARS = 400_000, 40
+#: Words, and pairs of tokens, that each worker keeps once worked out; the longest such word.
+KEPT, KEPT_CHARS = 400_000, 40
 
 
 def byte_symbols() -> list[str]:
@@ -83,7 +83,7 @@ class Vocabulary:
             plain = token.removesuffix(self.end)
             symbols = [*(before or ""), *plain[:-1], plain[-1] + token[len(plain):]]
             found = self._merged(symbols) == ([token] if before is None else [before, token])
-            if len(self.fitting) >= 4 * KEPT_WORDS:
+            if len(self.fitting) >= KEPT:
                 self.fitting.clear()
             self.fitting[before, token] = found
         return found
@@ -120,7 +120,7 @@ class Vocabulary:
         symbols = map(self.symbols.__getitem__, word.encode())
         ids = b"".join(self.ids[token].to_bytes(4, "little") for token in self.word_tokens(symbols))
         if len(word) <= KEPT_CHARS:
-            if len(self.known) >= KEPT_WORDS:
+            if len(self.known) >= KEPT:
                 self.known.clear()
             self.known[word] = ids
         return ids

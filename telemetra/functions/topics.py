@@ -39,4 +39,4 @@ def with_topic_dimensions(df: DataFrame, topic: str = "topic") -> DataFrame:
 
 def single_source_topic(topic: Column, suffix: str) -> Column:
     """True for ``sensors-<source>-<suffix>`` with a non-empty, hyphen-free source."""
-    return topic.rlike(r"^sensors-[^-]+-" + suffix.replace("-", r"\-") + "$")
+    return topic.rlike(r"^sensors-[^-]+-" + suffix.replace("-", r"\-") + r"\z")

@@ -11,6 +11,7 @@ from telemetra.functions.timecols import (MS_PER_HOUR, MS_PER_MINUTE, floor_ms,
 from telemetra.functions.topics import source_of, with_topic_dimensions
 from telemetra.operators.ordering import scan_in_order
 from telemetra.operators.validate import ACCEPTED
+from telemetra.sources.broker import MULTIPLEXED_TOPIC
 
 _NEWEST = ["ts_ms", "timestamp", "partition", "offset"]
 
@@ -66,6 +67,8 @@ def offset_gaps(records: DataFrame, chunk_offsets: int = 1_000_000) -> DataFrame
 def arrival_rate(classified: DataFrame) -> DataFrame:
     """Records, distinct records, accepted and rejected rows per broker minute.
 
+    Rows of another broker topic than the multiplexed one are records, and count as rejected.
+
     Input: broker records with their validation ``outcome``.  Distinct records
     are counted per minute; copies of a record share its broker time, so they
     fall in the same minute.
@@ -74,7 +77,7 @@ def arrival_rate(classified: DataFrame) -> DataFrame:
     df = classified.withColumn("minute", minute)
     per_record = (df.groupBy("minute", "topic", "partition", "offset")
                   .agg(F.count(F.lit(1)).alias("rows"),
-                       F.count_if(F.col("outcome") == ACCEPTED).alias("acc")))
+                       F.count_if((F.col("outcome") == ACCEPTED) & (F.col("topic") == MULTIPLEXED_TOPIC)).alias("acc")))
     return (per_record.groupBy("minute")
             .agg(F.sum("rows").alias("records"), F.count(F.lit(1)).alias("distinct_records"),
                  F.sum("acc").alias("accepted"))

@@ -27,10 +27,9 @@ def clean_labels(labels: DataFrame) -> DataFrame:
 
 
 def _bucketed(labels: DataFrame, bucket_ms: int) -> DataFrame:
-    start = timestamp_ms(F.col("observed_from"))
-    end = timestamp_ms(F.col("observed_to"))
-    first = F.floor(start / bucket_ms)
-    last = F.floor((end - 1) / bucket_ms)
+    # In microseconds: an end just past a bucket's edge still touches the next bucket.
+    first = F.floor(F.unix_micros("observed_from") / (bucket_ms * 1000))
+    last = F.floor((F.unix_micros("observed_to") - 1) / (bucket_ms * 1000))
     return (labels.where(F.col("observed_to") > F.col("observed_from"))
             .withColumn("bucket", F.explode(F.sequence(first, last))))
 

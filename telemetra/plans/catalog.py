@@ -66,7 +66,8 @@ def _classified(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rejection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected lines per broker hour and reason, with their share of the hour's input."""
-    return feed_ops.rejection_summary(_classified(spark, tables_dir))
+    subscribed = F.col("topic") == broker.MULTIPLEXED_TOPIC
+    return feed_ops.rejection_summary(_classified(spark, tables_dir).where(subscribed))
 
 
 def arrival_rate(spark: SparkSession, tables_dir: str) -> DataFrame:

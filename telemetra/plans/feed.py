@@ -11,26 +11,8 @@ from telemetra.sources import broker
 from telemetra.sources.tables import read_table
 
 
-def spread(df: DataFrame, block: int = 4096) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    Parsing lines is the costly part of every feed job and runs in the scan
-    stage, so a small table stored in a few row groups would leave most cores
-    idle.  Rows are hashed on blocks of consecutive offsets of a broker
-    partition: deterministic (a retried task gets the same rows), no sort
-    (unlike round-robin), and neighbouring records stay together, so the
-    map-side partial aggregation of time windows still combines them, as it
-    does on a large table whose tasks read contiguous ranges.  Large tables
-    already split into many more partitions than cores and are left alone.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, F.col("partition"), F.floor(F.col("offset") / block))
-    return df
-
-
 def feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, "sensor_feed"))
+    return read_table(spark, tables_dir, "sensor_feed")
 
 
 def feed_lines(spark: SparkSession, tables_dir: str, deduped: bool = False) -> DataFrame:
@@ -50,7 +32,7 @@ def feed_readings(spark: SparkSession, tables_dir: str, deduped: bool = False,
 
 
 def topic_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, "topic_feed"))
+    return read_table(spark, tables_dir, "topic_feed")
 
 
 def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,6 +16,9 @@ from telemetra.sources import broker
 
 ARCHIVE_KEY = ["partition", "offset"]
 ARCHIVE_COLUMNS = ["partition", "offset", "topic", "source_id", "sensor", "data_type", "ts_ms", "value", "day"]
+# Declared, as a table that only ever got rejected lines has no file to infer it from.
+ARCHIVE_SCHEMA = ("partition int, offset long, topic string, source_id string, sensor string, data_type string, "
+                  "ts_ms long, value double, day date")
 
 
 def archive_rows(records: DataFrame) -> DataFrame:
@@ -47,7 +50,7 @@ def archive_increment(records: DataFrame, table: str, quarantine: str | None = N
 
 
 def read_archive(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*ARCHIVE_COLUMNS)
+    return spark.read.schema(ARCHIVE_SCHEMA).parquet(table).select(*ARCHIVE_COLUMNS)
 
 
 # --- CSV reading log -------------------------------------------------------
@@ -144,4 +147,5 @@ def merge_downsample_history(records: DataFrame, archive: str, table: str,
 
 
 def read_downsample_history(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select("topic", "bucket_start", "n", "min", "max", "avg")
+    schema = "topic string, bucket_start timestamp, n long, min double, max double, avg double, day date"
+    return spark.read.schema(schema).parquet(table).drop("day")

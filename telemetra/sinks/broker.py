@@ -8,9 +8,13 @@ which is what a landing job would store.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from telemetra.session import ship_package
+
 
 def write_records(records: DataFrame, servers: str | None = None, topic: str | None = None,
                   path: str | None = None) -> None:
@@ -46,6 +50,15 @@ def write_routed(messages: DataFrame, servers: str | None = None, path: str | No
     write_records(messages.select("topic", F.col("payload").alias("value")), servers, path=path)
 
 
-def mirror_to_console(messages: DataFrame, rows: int = 20) -> None:
-    """Print messages to standard output, as an operator would watch the feed."""
-    messages.show(rows, truncate=False)
+def mirror_to_console(messages: DataFrame) -> None:
+    """Print every message as a ``topic,payload`` line from the task that holds it.
+
+    On a cluster the lines are in the executors' logs; none go through the driver.
+    """
+    ship_package(messages.sparkSession)
+    messages.select("topic", "payload").foreachPartition(_print_lines)
+
+
+def _print_lines(rows: Iterable[Row]) -> None:
+    for row in rows:
+        print(row.topic, row.payload, sep=",", flush=True)

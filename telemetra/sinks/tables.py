@@ -81,10 +81,12 @@ def insert_new(increment: DataFrame, table: str, key: list[str], partition_col:
     fresh = increment.dropDuplicates(key)
     if table_exists(spark, table):
         touched = fresh.select(partition_col).distinct()
-        stored = (spark.read.parquet(table).select(partition_col, *key)
+        # A table whose increments were all empty so far has no file to infer a schema from.
+        stored = (spark.read.schema(increment.schema).parquet(table).select(partition_col, *key)
                   .join(touched, partition_col, "left_semi"))
         fresh = fresh.join(stored, [partition_col, *key], "left_anti")
-    fresh.write.mode("append").partitionBy(partition_col).parquet(table)
+    # Rows of a day are gathered before writing and large days split, so files stay few.
+    fresh.hint("rebalance", partition_col).write.mode("append").partitionBy(partition_col).parquet(table)
 
 
 def overwrite_partitions(df: DataFrame, table: str, partition_col: str) -> None:

@@ -70,7 +70,9 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(location) and files.getFileStatus(location).isFile():
         # A single-file table: watch its folder, taking only that file name.
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)

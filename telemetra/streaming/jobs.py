@@ -17,6 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from telemetra.plans import history
 from telemetra.operators import presence, validate
+from telemetra.session import ship_package
+from telemetra.sinks.broker import mirror_to_console
 from telemetra.sources import broker
 
 
@@ -86,12 +88,10 @@ def history_archive_stream(records: DataFrame, table: str, checkpoint: str,
     return to_batches(records, merge, checkpoint, available_now=available_now)
 
 
-def to_console(stream: DataFrame, checkpoint: str, rows: int = 20,
-               available_now: bool = False) -> StreamingQuery:
-    """Mirror a stream to standard output (for operators watching the feed)."""
-    writer = (stream.writeStream.format("console").option("truncate", "false").option("numRows", rows)
-              .option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now, None).start()
+def to_console(stream: DataFrame, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Mirror every message of a stream to standard output (for operators watching the feed)."""
+    ship_package(stream.sparkSession)
+    return to_batches(stream, lambda batch, _: mirror_to_console(batch), checkpoint, available_now=available_now)
 
 
 def start_analytics_job(records: DataFrame, work_dir: str, owner: str | None = None,

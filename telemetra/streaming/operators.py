@@ -22,15 +22,14 @@ from telemetra.operators import encode, presence, rolling, validate, windows
 from telemetra.session import ship_package
 from telemetra.sources import broker
 
-# Twice-landed copies of a record carry the same broker time, so identities
-# need to be remembered only this long (in broker time).
-DEDUPE_MEMORY = "1 hour"
+def dedupe_stream(records: DataFrame) -> DataFrame:
+    """Drop records whose (topic, partition, offset) was already seen.
 
-
-def dedupe_stream(records: DataFrame, memory: str = DEDUPE_MEMORY) -> DataFrame:
-    """Drop records whose (topic, partition, offset) was already seen within ``memory``."""
-    return (records.withWatermark("timestamp", memory)
-            .dropDuplicatesWithinWatermark(broker.RECORD_ID))
+    No watermark bounds the memory: one watermark holds for all topics, and would
+    also drop new records of a topic that lags behind the others.  The state
+    store keeps one identity for each record on disk.
+    """
+    return records.dropDuplicates(broker.RECORD_ID)
 
 
 def readings_stream(records: DataFrame) -> DataFrame:

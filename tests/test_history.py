@@ -77,3 +77,11 @@ def test_csv_log_round_trip_is_exact(spark, tmp_path):
 
     assert sorted(key(r.topic, r.ts_ms, r.value) for r in back) == sorted(key(*r) for r in rows)
     assert all(r.day is not None for r in back)
+
+
+def test_archive_starts_from_rejects_only(spark, tmp_path):
+    table = str(tmp_path / "archive")
+    history.archive_increment(_feed(spark, [("junk", 0, 1), ("more junk", 0, 2)]), table)
+    assert history.read_archive(spark, table).count() == 0
+    history.archive_increment(_feed(spark, [("sensors-a-SCD41-co2,1772000000000,1", 0, 3)]), table)
+    assert [r.offset for r in history.read_archive(spark, table).collect()] == [3]

@@ -86,3 +86,11 @@ def test_registry_joins(spark):
     rooms = {(r.building, r.room): (r.sources, r.occupied_sources, r.occupied)
              for r in presence.room_occupancy(status, sources).collect()}
     assert rooms == {("north", "lab 7"): (2, 1, True), (None, "lab 7"): (1, 1, True)}
+
+
+def test_a_label_ending_just_past_a_bucket_edge_keeps_the_reading_on_it(spark):
+    edge = 600_000
+    end = _ts(edge) + dt.timedelta(microseconds=500)
+    observed = spark.createDataFrame([(1, "a", _ts(edge - 10), end, True, 1, "manual")], LABELS_SCHEMA)
+    flags = spark.createDataFrame([("a", edge + int(T0.timestamp() * 1000), True)], "source_id string, ts_ms long, occupied boolean")
+    assert labels.presence_rule_accuracy(flags, observed).first().tp == 1

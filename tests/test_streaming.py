@@ -103,3 +103,21 @@ def test_occupancy_state_stream_keeps_newest(spark, tmp_path):
     from telemetra.plans import history
     got = {r.source_id: (r.ts_ms, r.value, r.occupied) for r in history.occupancy_state(spark, table).collect()}
     assert got == {"a": (5000, 600.0, False), "b": (1, 650.0, False)}
+
+
+def test_a_topic_that_lags_by_hours_loses_no_record(spark, tmp_path):
+    feed, hour = FeedFolder(spark, str(tmp_path)), 3_600_000
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for series, start in (("a", 9 * hour), ("b", 4 * hour)):
+        rows = [(f"sensors-{series}-SCD41-co2", "800", 0, i, start + i) for i in range(4)]
+        feed.add(helpers.topic_records(spark, rows + rows[:2]))
+        _run(ops.threshold_command_stream(feed.stream()), out, ckpt)
+    got = sorted((r.topic, r.offset) for r in spark.read.parquet(out).collect())
+    assert got == [(f"sensors-{s}-SCD41-co2", i) for s in "ab" for i in range(4)]
+
+
+def test_console_mirror_prints_every_message(capsys):
+    from pyspark.sql import Row
+    from telemetra.sinks.broker import _print_lines
+    _print_lines(Row(topic=f"mirror-{i}", payload="1.00") for i in range(50))
+    assert capsys.readouterr().out.splitlines() == [f"mirror-{i},1.00" for i in range(50)]

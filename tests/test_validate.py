@@ -110,3 +110,13 @@ def test_read_topics_orders_by_broker_time_then_partition_offset(spark):
     got = {(r.topic, r.partition, r.offset): r.seq
            for r in broker.read_topics(helpers.topic_records(spark, rows)).collect()}
     assert got == {("t", 0, 9): 1, ("t", 1, 5): 2, ("t", 0, 1): 3, ("u", 0, 0): 1}
+
+
+def test_feed_reports_keep_to_the_subscribed_topic(spark, tmp_path):
+    from telemetra.plans import catalog
+    rows = helpers.records(spark, [("junk", 0, 1, 0), ("sensors-a-b-c,1,2", 0, 2, 0)])
+    other = helpers.records(spark, [("junk", 0, 1, 0), ("sensors-a-b-c,1,2", 0, 2, 0)], topic="elsewhere")
+    rows.unionByName(other).write.parquet(str(tmp_path / "sensor_feed.parquet"))
+    assert [r.n for r in catalog.rejection_summary(spark, str(tmp_path)).collect()] == [1]
+    got = catalog.arrival_rate(spark, str(tmp_path)).first()
+    assert (got.records, got.accepted, got.rejected) == (4, 1, 3)

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemetra.functions.text import utf8_text
-from telemetra.functions.timecols import (MS_PER_HOUR, MS_PER_MINUTE, floor_ms, ms_to_timestamp,
+from telemetra.functions.timecols import (MS_PER_DAY, MS_PER_HOUR, MS_PER_MINUTE, floor_ms, ms_to_timestamp,
                                           timestamp_ms, truncate_timestamp, utc_day)
 from telemetra.functions.topics import source_of, with_topic_dimensions
 from telemetra.operators.ordering import scan_in_order
 from telemetra.operators.validate import ACCEPTED
+from telemetra.session import saved
 from telemetra.sources.broker import MULTIPLEXED_TOPIC
 
 _NEWEST = ["ts_ms", "timestamp", "partition", "offset"]
@@ -154,15 +155,21 @@ def late_readings(readings: DataFrame, delay_ms: int = 5000, chunk_ms: int = 100
     """Readings behind the watermark: the largest event time seen before them minus ``delay_ms``.
 
     Arrival is the total order ``(timestamp, partition, offset)`` over all
-    series.  The running maximum is built from per-slice maxima of broker time
-    (one small row per ``chunk_ms`` slice, so the scan over slices is cheap)
-    and a per-slice window, so no task holds the whole feed.
+    series.  The running maximum is built in three steps: over the days of broker
+    time (one row a day), over the ``chunk_ms`` slices of a day, and over the
+    readings of a slice.  The readings are stored once, as two steps read them.
     """
+    readings = saved(readings)
     order = ["timestamp", "partition", "offset"]
     df = readings.withColumn("_slice", truncate_timestamp(F.col("timestamp"), chunk_ms))
     per_slice = df.groupBy("_slice").agg(F.max("ts_ms").alias("_slice_max"))
-    earlier_slices = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_slice.select("_slice", F.max("_slice_max").over(earlier_slices).alias("_before"))
+    per_slice = per_slice.withColumn("_day", truncate_timestamp(F.col("_slice"), MS_PER_DAY))
+    earlier_days = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (per_slice.groupBy("_day").agg(F.max("_slice_max").alias("_day_max"))
+            .select("_day", F.max("_day_max").over(earlier_days).alias("_before_day")))
+    earlier_slices = Window.partitionBy("_day").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = per_slice.join(days, "_day").select("_slice", F.greatest(
+        "_before_day", F.max("_slice_max").over(earlier_slices)).alias("_before"))
     in_slice = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     seen = F.greatest(F.col("_before"), F.max("ts_ms").over(in_slice))
     wm = F.col("_seen") - delay_ms

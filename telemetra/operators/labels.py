@@ -4,20 +4,22 @@ Labels are time intervals per source.  Pairing intervals with readings or with
 other intervals is a range join; instead of comparing every pair within a
 source (a hot source is observed often), each interval is copied into the
 fixed time buckets it touches and the join is an equi-join on
-``(source_id, bucket)`` followed by the exact range test.  Labels last minutes
-to hours, so the copies are few, and a hot source spreads over its buckets.
+``(source_id, width, bucket)`` followed by the exact range test.  Labels last minutes
+to hours, so the copies are few, and a hot source spreads over its buckets.  The
+rare label over a day long, often a mistyped end, goes into buckets of 30 days.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telemetra.functions.timecols import MS_PER_MINUTE, ms_to_timestamp, timestamp_ms
+from telemetra.functions.timecols import MS_PER_DAY, MS_PER_MINUTE, ms_to_timestamp, timestamp_ms
 
 # Observations last minutes to hours; ten-minute buckets keep the copies of a
 # label few while splitting a flooding source's readings into small groups.
 LABEL_BUCKET_MS = 10 * MS_PER_MINUTE
+WIDE_BUCKET_MS = 30 * MS_PER_DAY
 
 
 def clean_labels(labels: DataFrame) -> DataFrame:
@@ -26,12 +28,28 @@ def clean_labels(labels: DataFrame) -> DataFrame:
             .where(F.col("occupied").isNotNull() & F.col("observed_to").isNotNull()))
 
 
-def _bucketed(labels: DataFrame, bucket_ms: int) -> DataFrame:
+def _is_long() -> Column:
+    return F.unix_micros("observed_to") - F.unix_micros("observed_from") > MS_PER_DAY * 1000
+
+
+def _touched(labels: DataFrame, width: Column) -> DataFrame:
+    """Each label once for every bucket of ``width`` milliseconds that it touches."""
     # In microseconds: an end just past a bucket's edge still touches the next bucket.
-    first = F.floor(F.unix_micros("observed_from") / (bucket_ms * 1000))
-    last = F.floor((F.unix_micros("observed_to") - 1) / (bucket_ms * 1000))
+    first = F.floor(F.unix_micros("observed_from") / (width * 1000))
+    last = F.floor((F.unix_micros("observed_to") - 1) / (width * 1000))
     return (labels.where(F.col("observed_to") > F.col("observed_from"))
-            .withColumn("bucket", F.explode(F.sequence(first, last))))
+            .withColumns({"width": width, "bucket": F.explode(F.sequence(first, last))}))
+
+
+def label_buckets(labels: DataFrame, bucket_ms: int) -> DataFrame:
+    """Labels by ``width, bucket``; long ones in wide buckets, so none has many copies."""
+    return _touched(labels, F.when(_is_long(), WIDE_BUCKET_MS).otherwise(bucket_ms).cast("long"))
+
+
+def moment_buckets(rows: DataFrame, ms: Column, bucket_ms: int) -> DataFrame:
+    """Rows by the ``width, bucket`` of either width in which a label over the moment ``ms`` is found."""
+    widths = F.array(F.lit(bucket_ms).cast("long"), F.lit(WIDE_BUCKET_MS).cast("long"))
+    return rows.withColumn("width", F.explode(widths)).withColumn("bucket", F.floor(ms / F.col("width")))
 
 
 def presence_rule_accuracy(presence: DataFrame, labels: DataFrame,
@@ -42,15 +60,14 @@ def presence_rule_accuracy(presence: DataFrame, labels: DataFrame,
     ``[observed_from, observed_to)``; overlapping labels pair a reading more
     than once.  Output: ``source_id, tp, fp, fn, tn, accuracy``.
     """
-    lab = _bucketed(clean_labels(labels), bucket_ms).select(
-        "source_id", "bucket", "observed_from", "observed_to", F.col("occupied").alias("label"))
+    lab = label_buckets(clean_labels(labels), bucket_ms).select(
+        "source_id", "width", "bucket", "observed_from", "observed_to", F.col("occupied").alias("label"))
     # Readings at the same instant with the same flag pair identically, so they
     # are counted before the join (map-side combined), not joined one by one.
-    readings = (presence.groupBy("source_id", F.floor(F.col("ts_ms") / bucket_ms).alias("bucket"), "ts_ms",
-                                 F.col("occupied").alias("rule"))
-                .agg(F.count(F.lit(1)).alias("n")))
+    readings = moment_buckets(presence.groupBy("source_id", "ts_ms", F.col("occupied").alias("rule"))
+                              .agg(F.count(F.lit(1)).alias("n")), F.col("ts_ms"), bucket_ms)
     t = ms_to_timestamp(F.col("ts_ms"))
-    pairs = (readings.join(lab, ["source_id", "bucket"])
+    pairs = (readings.join(lab, ["source_id", "width", "bucket"])
              .where((F.col("observed_from") <= t) & (t < F.col("observed_to"))))
     rule, label, n = F.col("rule"), F.col("label"), F.col("n")
 
@@ -67,22 +84,26 @@ def presence_rule_accuracy(presence: DataFrame, labels: DataFrame,
 def label_conflicts(labels: DataFrame, bucket_ms: int = LABEL_BUCKET_MS) -> DataFrame:
     """Pairs of overlapping labels of one source that disagree on occupancy.
 
-    A pair meets in every bucket both touch; it is reported once, from the
-    bucket where the overlap starts.  Output: ``source_id, label_a, label_b,
+    A pair meets in every bucket both touch, in a wide one if either is long; it is
+    reported once, from the bucket where the overlap starts.  Output: ``source_id, label_a, label_b,
     overlap_from, overlap_to`` with ``label_a < label_b``.
     """
-    b = _bucketed(clean_labels(labels), bucket_ms).select(
-        "source_id", "bucket", "label_id", "observed_from", "observed_to", "occupied")
-    a = b.select(*[F.col(c).alias(f"a_{c}") if c not in ("source_id", "bucket") else F.col(c)
-                   for c in b.columns])
-    c = b.select(*[F.col(c).alias(f"b_{c}") if c not in ("source_id", "bucket") else F.col(c)
-                   for c in b.columns])
+    clean = clean_labels(labels).withColumn("long", _is_long())
+    short = _touched(clean.where("NOT long"), F.lit(bucket_ms))
+    wide = _touched(clean, F.lit(WIDE_BUCKET_MS))
+    return _disagreeing(short, short).unionByName(_disagreeing(wide.where("long"), wide))
+
+
+def _disagreeing(first: DataFrame, second: DataFrame) -> DataFrame:
+    a, b = (side.select("source_id", "width", "bucket", *[
+        F.col(c).alias(f"{name}_{c}") for c in ("label_id", "observed_from", "observed_to", "occupied", "long")])
+        for name, side in (("a", first), ("b", second)))
     overlap_from = F.greatest("a_observed_from", "b_observed_from")
     overlap_to = F.least("a_observed_to", "b_observed_to")
-    return (a.join(c, ["source_id", "bucket"])
-            .where((F.col("a_label_id") < F.col("b_label_id"))
-                   & (F.col("a_occupied") != F.col("b_occupied"))
-                   & (overlap_from < overlap_to)
-                   & (F.floor(timestamp_ms(overlap_from) / bucket_ms) == F.col("bucket")))
-            .select("source_id", F.col("a_label_id").alias("label_a"), F.col("b_label_id").alias("label_b"),
+    once = (F.col("a_label_id") < F.col("b_label_id")) | (F.col("a_long") & ~F.col("b_long"))
+    return (a.join(b, ["source_id", "width", "bucket"])
+            .where(once & (F.col("a_occupied") != F.col("b_occupied")) & (overlap_from < overlap_to)
+                   & (F.floor(timestamp_ms(overlap_from) / F.col("width")) == F.col("bucket")))
+            .select("source_id", F.least("a_label_id", "b_label_id").alias("label_a"),
+                    F.greatest("a_label_id", "b_label_id").alias("label_b"),
                     overlap_from.alias("overlap_from"), overlap_to.alias("overlap_to")))

@@ -8,8 +8,8 @@ observation labels as ground truth.
 - Examples: each 30-second bucket of a source paired with every label of
   that source whose interval covers the bucket start (the same bucketed
   interval join as the rule-accuracy report, so a hot source spreads out).
-- Split: by a hash of ``label_id``, so all buckets of one observation fall on
-  the same side and held-out accuracy is honest.
+- Split: by a hash of source and UTC day, so a bucket that several observations
+  cover is never in both training and test.
 - Model: Spark ML pipeline (median imputation, feature scaling, logistic
   regression); training is distributed tree aggregation, nothing is collected.
 """
@@ -23,8 +23,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telemetra.functions.timecols import MS_PER_HOUR, timestamp_ms
-from telemetra.operators.labels import clean_labels
+from telemetra.functions.timecols import MS_PER_HOUR, timestamp_ms, utc_day
+from telemetra.operators.labels import clean_labels, label_buckets, moment_buckets
 from telemetra.operators.windows import ALIGNED_CHANNELS
 
 FEATURES = [name for name, _, _ in ALIGNED_CHANNELS]
@@ -35,24 +35,22 @@ PLAUSIBLE_LIMIT = 1e6
 
 def labelled_buckets(aligned: DataFrame, labels: DataFrame, bucket_ms: int = MS_PER_HOUR) -> DataFrame:
     """Aligned buckets paired with the labels covering their start: features, ``label_id``, ``label``."""
-    start = timestamp_ms(F.col("observed_from"))
-    end = timestamp_ms(F.col("observed_to"))
-    lab = (clean_labels(labels).where(F.col("observed_to") > F.col("observed_from"))
-           .withColumn("bucket", F.explode(F.sequence(F.floor(start / bucket_ms), F.floor((end - 1) / bucket_ms))))
-           .select("source_id", "bucket", "label_id", "observed_from", "observed_to",
-                   F.col("occupied").cast("double").alias("label")))
+    lab = label_buckets(clean_labels(labels), bucket_ms).select(
+        "source_id", "width", "bucket", "label_id", "observed_from", "observed_to",
+        F.col("occupied").cast("double").alias("label"))
     cleaned = [F.when(~F.isnan(F.col(c)) & (F.abs(F.col(c)) < PLAUSIBLE_LIMIT), F.col(c)).alias(c)
                for c in FEATURES]
-    feats = aligned.select("source_id", "bucket_start", *cleaned,
-                           F.floor(timestamp_ms(F.col("bucket_start")) / bucket_ms).alias("bucket"))
-    return (feats.join(lab, ["source_id", "bucket"])
+    feats = moment_buckets(aligned.select("source_id", "bucket_start", *cleaned),
+                           timestamp_ms(F.col("bucket_start")), bucket_ms)
+    return (feats.join(lab, ["source_id", "width", "bucket"])
             .where((F.col("observed_from") <= F.col("bucket_start")) & (F.col("bucket_start") < F.col("observed_to")))
-            .drop("bucket", "observed_from", "observed_to"))
+            .drop("width", "bucket", "observed_from", "observed_to"))
 
 
-def split_by_label(examples: DataFrame, test_percent: int = 30) -> tuple[DataFrame, DataFrame]:
-    """Deterministic train/test split that keeps each observation on one side."""
-    side = F.pmod(F.xxhash64(F.col("label_id")), F.lit(100)) < test_percent
+def split_by_day(examples: DataFrame, test_percent: int = 30) -> tuple[DataFrame, DataFrame]:
+    """Deterministic train/test split that keeps each day of a source on one side."""
+    day = utc_day(timestamp_ms(F.col("bucket_start")))
+    side = F.pmod(F.xxhash64("source_id", day), F.lit(100)) < test_percent
     return examples.where(~side), examples.where(side)
 
 
@@ -90,7 +88,7 @@ def occupancy_classifier(aligned: DataFrame, labels: DataFrame, test_percent: in
     pass then reads the small example table instead of re-parsing the feed.
     """
     examples = labelled_buckets(aligned, labels).checkpoint(eager=True)
-    train, test = split_by_label(examples, test_percent)
+    train, test = split_by_day(examples, test_percent)
     if train.isEmpty():
         return predict_occupancy_schema(test)
     return predict_occupancy(train_occupancy_model(train), test)

@@ -36,6 +36,19 @@ def number_valid(values: DataFrame, chunk_ms: int = 60_000) -> DataFrame:
                          chunk=truncate_timestamp(F.col("timestamp"), chunk_ms), positions={"k": None})
 
 
+def open_frames(values: DataFrame, size: int = FRAME_ROWS, every: int = EMIT_EVERY) -> DataFrame:
+    """The last readings of each light topic, from which the means of coming readings go on.
+
+    A multiple of ``every`` is left out, so numbering what is kept emits at the same readings.
+    """
+    light = values.where(single_source_topic(F.col("topic"), LIGHT_SUFFIX))
+    newest = Window.partitionBy("topic").orderBy(*map(F.desc, ARRIVAL_ORDER))
+    last = light.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") <= size + every - 2)
+    total = light.groupBy("topic").agg(F.count(F.lit(1)).alias("_total"))
+    keep = size - 1 + F.pmod(F.col("_total") - (size - 1), F.lit(every))
+    return last.join(total, "topic").where(F.col("_rank") <= keep).drop("_rank", "_total")
+
+
 def rolling_mean(values: DataFrame, size: int = FRAME_ROWS, every: int = EMIT_EVERY,
                  block_rows: int = 1_000_000, chunk_ms: int = 60_000,
                  light_only: bool = True) -> DataFrame:

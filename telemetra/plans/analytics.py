@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from telemetra.operators import encode, presence, validate, windows
 from telemetra.sinks import broker as broker_sink
-from telemetra.sinks.tables import append_quarantine
+from telemetra.sinks import tables
 from telemetra.plans.feed import stage_classified, staged_readings, staged_rejects
 from telemetra.sources import broker
 
@@ -52,25 +52,29 @@ def run_analytics_job(spark: SparkSession, records: DataFrame, work_dir: str,
                       output_topic: str = OUTPUT_TOPIC, console: bool = False) -> DataFrame:
     """Run the job over stored broker records and return the messages it published.
 
-    Lines are validated once into ``<work_dir>/classified``; rejects go to the
-    quarantine ``<work_dir>/quarantine``; messages are published as
-    ``topic,payload`` lines to ``output_topic`` on ``servers`` or, without a
-    broker, to the archive ``<work_dir>/output``, which is read back.
+    Lines are validated once; rejects go to the run's table ``quarantine`` and messages,
+    as ``topic,payload`` lines, to its table ``output`` (see ``read_runs``); with
+    ``servers`` they are also published to ``output_topic``, at least once.
+
+    A run that stopped halfway does not count and is simply started again.  Once a run
+    has finished, ``work_dir`` belongs to its records: another call only returns the
+    messages.  Windows that stay open between increments need the streaming job.
     """
-    staged = stage_classified(records, f"{work_dir}/classified")
-    append_quarantine(staged_rejects(staged), f"{work_dir}/quarantine")
-    readings = staged_readings(staged)
-    messages = messages_from_readings(readings, owner)
-    if servers:
-        broker_sink.write_multiplexed(messages, servers, output_topic)
-        published = messages
-    else:
-        broker_sink.write_multiplexed(messages, None, output_topic, path=f"{work_dir}/output")
-        line = F.col("value")
-        # Topics never contain a comma (validated lines have exactly three fields).
-        published = spark.read.parquet(f"{work_dir}/output").select(
-            F.substring_index(line, ",", 1).alias("topic"),
-            F.expr("substring(value, instr(value, ',') + 1)").alias("payload"))
-    if console:
-        broker_sink.mirror_to_console(published)
-    return published
+    if not tables.finished_runs(spark, work_dir):
+        run = tables.new_run(spark, work_dir)
+        staged = stage_classified(records, f"{run}/classified")
+        tables.append_quarantine(staged_rejects(staged), f"{run}/quarantine")
+        messages = messages_from_readings(staged_readings(staged), owner)
+        broker_sink.write_multiplexed(messages, None, output_topic, path=f"{run}/output")
+        if servers:
+            broker_sink.write_records(spark.read.parquet(f"{run}/output"), servers, output_topic)
+        if console:
+            broker_sink.mirror_to_console(published_messages(spark.read.parquet(f"{run}/output")))
+        tables.finish_run(spark, run)
+    return published_messages(tables.read_runs(spark, work_dir, "output"))
+
+
+def published_messages(lines: DataFrame) -> DataFrame:
+    """``topic, payload`` of published lines; topics never contain a comma."""
+    return lines.select(F.substring_index("value", ",", 1).alias("topic"),
+                        F.expr("substring(value, instr(value, ',') + 1)").alias("payload"))

@@ -19,6 +19,7 @@ from telemetra.plans import analytics, control, history
 from telemetra.plans.feed import (feed_lines, feed_readings, feed_records, topic_feed, topic_records,
                                   topic_values)
 from telemetra.session import run_folder
+from telemetra.sinks.tables import read_runs
 from telemetra.sources import broker
 from telemetra.sources.tables import read_table, stream_table
 from telemetra.streaming import jobs as stream_jobs
@@ -331,14 +332,14 @@ def write_multiplexed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records the analytics job publishes on its output topic."""
     work = run_folder(spark, "analytics")
     analytics.run_analytics_job(spark, feed_records(spark, tables_dir), work)
-    return spark.read.parquet(f"{work}/output").select("value")
+    return read_runs(spark, work, "output").select("value")
 
 
 def write_routed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records the control job publishes, each on its destination topic."""
     work = run_folder(spark, "control")
     control.run_control_job(spark, topic_feed(spark, tables_dir), work)
-    return spark.read.parquet(f"{work}/output").select("topic", "value")
+    return read_runs(spark, work, "output").select("topic", "value")
 
 
 # --- History ------------------------------------------------------------------------------

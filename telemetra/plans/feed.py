@@ -57,11 +57,12 @@ def stage_classified(records: DataFrame, path: str, topic: str = broker.MULTIPLE
              .select("partition", "offset", "timestamp", F.col("value").alias("raw"),
                      utf8_text(F.col("value")).alias("line")))
     ok = F.col("outcome") == validate.ACCEPTED
-    (validate.with_outcome(lines)
-     .select("partition", "offset", "timestamp", F.when(~ok, F.col("raw")).alias("raw"), "outcome",
-             "topic", "ts_ms", "value", ok.alias("accepted"))
-     .write.mode("errorifexists").partitionBy("accepted").parquet(path))
-    return records.sparkSession.read.parquet(path)
+    staged = validate.with_outcome(lines).select(
+        "partition", "offset", "timestamp", F.when(~ok, F.col("raw")).alias("raw"), "outcome",
+        "topic", "ts_ms", "value", ok.alias("accepted"))
+    staged.write.mode("errorifexists").partitionBy("accepted").parquet(path)
+    # Declared, as an empty feed leaves no file to infer it from.
+    return records.sparkSession.read.schema(staged.schema).parquet(path)
 
 
 def _accepted() -> Column:

@@ -9,10 +9,13 @@ intact and a rerun adds nothing twice.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 _VERSION = re.compile(r"^v=(\d{8})$")
+#: An empty file that makes a run count.
+_FINISHED = "_FINISHED"
 
 
 def append_quarantine(rejected: DataFrame, path: str) -> None:
@@ -67,6 +70,31 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(root)
 
 
+def finished_runs(spark: SparkSession, work_dir: str) -> list[str]:
+    """Folders of a job's finished runs in ``work_dir``, in order; a run that stopped halfway is none."""
+    fs, root = _fs(spark, work_dir)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    names = [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
+    return [f"{work_dir}/{name}" for name in sorted(names)
+            if name.startswith("run-") and fs.exists(path(f"{work_dir}/{name}/{_FINISHED}"))]
+
+
+def new_run(spark: SparkSession, work_dir: str) -> str:
+    """A folder for the next run, apart from what an unfinished one may have left."""
+    return f"{work_dir}/run-{len(finished_runs(spark, work_dir)):08d}-{uuid.uuid4().hex[:12]}"
+
+
+def finish_run(spark: SparkSession, run: str) -> None:
+    """Make all tables of a run count at once."""
+    fs, marker = _fs(spark, f"{run}/{_FINISHED}")
+    fs.create(marker).close()
+
+
+def read_runs(spark: SparkSession, work_dir: str, table: str) -> DataFrame:
+    """One table of all finished runs together."""
+    return spark.read.parquet(*[f"{run}/{table}" for run in finished_runs(spark, work_dir)])
+
+
 def insert_new(increment: DataFrame, table: str, key: list[str], partition_col: str) -> None:
     """Append the rows of ``increment`` whose ``key`` is not yet in the table.
 

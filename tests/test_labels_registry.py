@@ -94,3 +94,14 @@ def test_a_label_ending_just_past_a_bucket_edge_keeps_the_reading_on_it(spark):
     observed = spark.createDataFrame([(1, "a", _ts(edge - 10), end, True, 1, "manual")], LABELS_SCHEMA)
     flags = spark.createDataFrame([("a", edge + int(T0.timestamp() * 1000), True)], "source_id string, ts_ms long, occupied boolean")
     assert labels.presence_rule_accuracy(flags, observed).first().tp == 1
+
+
+def test_a_ten_year_label_has_few_copies_and_meets_short_ones(spark):
+    ten_years = (1, "a", T0, T0 + dt.timedelta(days=3650), True, 1, "manual")
+    short = [(i, "a", _ts(3_600_000 * i), _ts(3_600_000 * i + 1000), i % 2 == 0, 1, "manual") for i in (2, 3, 5)]
+    observed = spark.createDataFrame([ten_years, *short], LABELS_SCHEMA)
+    assert labels.label_buckets(observed, labels.LABEL_BUCKET_MS).count() < 150
+    assert sorted((r.label_a, r.label_b) for r in labels.label_conflicts(observed).collect()) == [(1, 3), (1, 5)]
+    late = int(T0.timestamp() * 1000) + 3_000 * 86_400_000
+    flags = spark.createDataFrame([("a", late, False)], "source_id string, ts_ms long, occupied boolean")
+    assert labels.presence_rule_accuracy(flags, observed).first().fn == 1

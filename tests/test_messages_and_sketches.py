@@ -6,6 +6,7 @@ import os
 from telemetra.operators import encode, presence, windows
 from telemetra.plans import analytics, catalog, control
 from telemetra.plans.feed import feed_readings
+from telemetra.sinks.tables import read_runs
 import plain_python as pp
 
 
@@ -134,7 +135,7 @@ def test_jobs_publish_exactly_their_messages(spark, data_dir, tmp_path):
     # Window means may round the other way in the last digit when summed in
     # another order (a mean on a rounding boundary); everything else is exact.
     assert_same_messages(published.collect(), direct.collect())
-    assert spark.read.parquet(str(tmp_path / "a" / "quarantine")).count() == catalog.rejected_records(spark, folder).count()
+    assert read_runs(spark, str(tmp_path / "a"), "quarantine").count() == catalog.rejected_records(spark, folder).count()
     topics = topic_feed(spark, folder)
     routed = control.run_control_job(spark, topics, str(tmp_path / "c"))
     direct = control.control_messages(broker.topic_payloads(topics))

@@ -31,6 +31,6 @@ def test_report_plan(spark, data_dir, name):
     plan = _plan(getattr(catalog, name)(spark, os.path.join(data_dir, "sf0.001")))
     assert not any(node in plan for node in PYTHON_NODES), plan
     single = plan.count("SinglePartition")
-    # The late-reading watermark scans per-second maxima of broker time, one
-    # small row per second, in order; nothing else may gather into one task.
+    # The late-reading watermark scans the daily maxima, one small row per day,
+    # in order; nothing else may gather into one task.
     assert single == (1 if name == "late_readings" else 0), plan

@@ -21,6 +21,8 @@ from telemetra.session import saved
 WORD = r"[^\x20\x09-\x0D]+"
 #: Slices of each queue; a source's documents are counted by slice before any is sorted.
 SLICES = 4096
+#: Size up to which the table of cuts, one row a source, goes to every executor.
+SENT_BYTES = 8 << 20
 
 
 def _with_place(documents: DataFrame, seed: int) -> DataFrame:
@@ -89,6 +91,11 @@ def _taken() -> Column:
 
 
 def _with_cuts(placed: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Give each document its source's cut; texts are shuffled by source only if the cuts are too large to send."""
+    cuts = saved(cuts)
+    size = cuts.agg(F.sum(F.coalesce(F.octet_length("source"), F.lit(0)) + 100)).first()[0] or 0
+    if size <= SENT_BYTES:
+        cuts = F.broadcast(cuts)
     return placed.alias("d").join(cuts.alias("c"), F.col("d.source").eqNullSafe(F.col("c.source")))
 
 

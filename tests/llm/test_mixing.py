@@ -3,6 +3,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from telemetra.llm import mixing
 from telemetra.llm.mixing import mix_documents, plan_mix
 
 
@@ -63,3 +64,13 @@ def test_documents_repeat_and_the_last_is_cut(spark):
 def test_empty_and_wordless_tables(spark):
     assert plan_mix(table(spark, []), (1,)).count() == 0
     assert [r.taken for r in plan_mix(table(spark, [(1, "a", " ", None, 1)]), (1,)).collect()] == [0]
+
+
+def test_texts_stay_in_place_unless_there_are_too_many_sources(spark, monkeypatch):
+    rows = [(i, [None, "a", "b"][i % 3], "word " * (i % 7), "p", 5 * (i % 7)) for i in range(60)]
+    sent = mix_documents(table(spark, rows), (3, 1, 2))
+    assert "Exchange hashpartitioning" not in sent._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(mixing, "SENT_BYTES", 0)
+    shuffled = mix_documents(table(spark, rows), (3, 1, 2))
+    assert "Exchange hashpartitioning" in shuffled._jdf.queryExecution().executedPlan().toString()
+    assert Counter(sent.collect()) == Counter(shuffled.collect())

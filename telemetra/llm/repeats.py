@@ -29,14 +29,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telemetra.llm.prefilter import split_by_keys
-from telemetra.llm.texts import sequence_hashes, slices, word_hashes
+from telemetra.llm.texts import mix, sequence_hashes, slices, word_hashes
 from telemetra.session import saved, ship_package
 
 #: Words in the groups whose smallest hash is the anchor of a window.
 ANCHOR_WORDS = 8
 
 _ROW = ["doc_id", "text_key"]
-_CONTENT = ["anchor", "head", "tail", "windows"]
+_CONTENT = ["anchor", "content", "windows"]
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _sliding_min(values: np.ndarray, span: int) -> np.ndarray:
@@ -49,7 +50,7 @@ def _sliding_min(values: np.ndarray, span: int) -> np.ndarray:
 
 
 def _runs_of_windows(width: int):
-    """Rows of (document, anchor, first and last window hash, length, first word)."""
+    """Rows of (document, anchor, hash of all windows in order, their number, first word)."""
     group = min(ANCHOR_WORDS, width)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,12 +66,14 @@ def _runs_of_windows(width: int):
             hashes, row = sequence_hashes(words, width)[whole], row[whole]
             first = np.flatnonzero(np.concatenate(
                 [[True], (anchors[1:] != anchors[:-1]) | (row[1:] != row[:-1])]))
-            last = np.append(first[1:], len(whole)) - 1
+            count = np.diff(np.append(first, len(whole)))
+            place = (np.arange(len(whole)) - np.repeat(first, count)).astype(np.uint64)
+            contents = np.add.reduceat(mix(hashes + place * _STEP), first)
             at = pa.array(row[first])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(at), batch.column("text_key").take(at),
-                 pa.array(anchors[first].view(np.int64)), pa.array(hashes[first].view(np.int64)),
-                 pa.array(hashes[last].view(np.int64)), pa.array((last - first + 1).astype(np.int32)),
+                 pa.array(anchors[first].view(np.int64)), pa.array(contents.view(np.int64)),
+                 pa.array(count.astype(np.int32)),
                  pa.array((whole[first] - bounds[row[first]]).astype(np.int32))],
                 names=[*_ROW, *_CONTENT, "first"])
 
@@ -143,7 +146,7 @@ def remove_repeated_passages(documents: DataFrame, width: int = 50) -> DataFrame
     texts = documents.where("doc_id IS NOT NULL")
     runs = texts.mapInArrow(
         _runs_of_windows(width),
-        "doc_id long, text_key long, anchor long, head long, tail long, windows int, first int")
+        "doc_id long, text_key long, anchor long, content long, windows int, first int")
     shared = (runs.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
               .where("low < high").select("anchor"))
     runs = saved(runs.join(shared, "anchor"))

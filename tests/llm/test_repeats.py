@@ -39,6 +39,16 @@ def test_matches_brute_force_on_shared_passages(documents):
         assert sorted(((r.doc_id, r.n_words, r.n_removed, r.kept) for r in got), key=str) == by_hand(rows, width)
 
 
+def test_repetitive_texts_that_differ_in_the_middle_keep_what_is_new(documents):
+    rows = []
+    for i in range(0, 120, 3):
+        same = [f"again{i}"] * 60
+        rows += [(i, " ".join([*same, f"old{i}", *same])), (i + 1, " ".join([*same, f"new{i}", *same])),
+                 (i + 2, " ".join([*same[:25], f"new{i}", *same[:25], "end"]))]
+    got = remove_repeated_passages(documents(rows), 30).collect()
+    assert sorted(((r.doc_id, r.n_words, r.n_removed, r.kept) for r in got), key=str) == by_hand(rows, 30)
+
+
 def test_intervals_are_maximal_and_an_empty_table_gives_no_rows(documents):
     text = " ".join(f"w{i}" for i in range(30))
     got = {r.doc_id: r for r in remove_repeated_passages(

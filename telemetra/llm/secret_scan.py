@@ -1,7 +1,8 @@
 """Find credentials in texts: a loose pattern proposes, a random forest removes false positives.
 
-Every run of at least eight characters that could be a key and holds a digit
-is a candidate.  The forest judges its length, how often the kind of character changes,
+Every value assigned to a credential's name is a candidate, and so is every run of
+at least eight characters that could be a key and holds a digit; single dots
+do not end a run, so a dotted token is one candidate.  The forest judges its length, how often the kind of character changes,
 how much of it known words cover, whether it is part of a path, and the words beside
 it.  It learns from labelled findings; ``label_by_format`` labels those candidates
 that their issued format or their assignment settles.
@@ -20,11 +21,21 @@ from pyspark.sql import functions as F
 
 from telemetra.session import saved
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{8,}+"
+_NAMED = r"""(?i:passw(?:or)?d|pwd|secret|token|key|credential)\w{0,20}["']?[ \t]{0,3}[=:][ \t]{0,3}"""
+#: A quoted value up to its closing quote, any other up to a space or quote, without punctuation at its end.
+_ASSIGNED_VALUE = (
+    r"""(?<=[=: \t"'])(?<=[=:][ \t]{0,3}["']?)(?:"""
+    rf"""(?<={_NAMED}")[^"\r\n]++(?=")|(?<={_NAMED}')[^'\r\n]++(?=')|(?<={_NAMED}["']?)"""
+    r"""(?:[^\s"'.,;:)\]}>]|(?<=\w)["'](?=\w)|[.,;:)\]}>]++(?![\s"']|$))++)""")
+_KEY_RUN = (r"(?<![A-Za-z0-9+/_-]\.{0,2})(?=[A-Za-z+/_-]*+(?:\.{1,2}+[A-Za-z+/_-]++)*+\.{0,2}+[0-9])"
+            r"(?=[A-Za-z0-9+/_.-]{7}[A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++(?:\.{1,2}+[A-Za-z0-9+/_-]++)*+")
+CANDIDATE = f"{_ASSIGNED_VALUE}|{_KEY_RUN}"
 #: Formats that providers document for the keys they issue.
-ISSUED = r"^((AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}|AIza[A-Za-z0-9_-]{35})$"
+ISSUED = (r"(^|\.)((AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}"
+          r"|AIza[A-Za-z0-9_-]{35}|eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+)($|\.)")
 CREDENTIAL_WORD = r"(?i)(passw(or)?d|pwd|secret|token|api.?key|access.?key|private.?key|bearer|credential)"
 ASSIGNED = r"""(?i)(passw(or)?d|pwd|secret|token|key|credential)\w*["']?\s*[=:]\s*["']?$"""
+PASSWORD = r"""(?i)(passw(or)?d|pwd)\w*["']?\s*[=:]\s*["']?$"""
 #: Characters on both sides that are taken as neighbours.
 BESIDE = 40
 #: Labelled findings that the forest is fitted on at most, and its size.
@@ -50,8 +61,10 @@ def find_candidates(documents: DataFrame) -> DataFrame:
     found = found.select(*_KEY, "values", sides.alias("between"))
     place = F.aggregate(F.slice("between", F.lit(1), F.col("number") + 1), F.lit(0), lambda n, b: n + b["length"])
     place += F.aggregate(F.slice("values", F.lit(1), F.col("number")), F.lit(0), lambda n, v: n + F.length(v))
+    earlier = F.coalesce(F.get("values", F.col("number") - 1), F.lit(""))
+    before = F.substring(F.concat(earlier, F.get("between", F.col("number"))["last"]), -BESIDE, BESIDE)
     return found.select("*", F.posexplode("values").alias("number", "value")).select(
-        *_KEY, "number", place.alias("start"), "value", F.get("between", F.col("number"))["last"].alias("before"),
+        *_KEY, "number", place.alias("start"), "value", before.alias("before"),
         F.get("between", F.col("number") + 1)["first"].alias("after"))
 
 
@@ -89,14 +102,18 @@ def describe(candidates: DataFrame) -> DataFrame:
 def label_by_format(candidates: DataFrame) -> DataFrame:
     """Label candidates that need no judgement, as ``label``, and drop the others.
 
-    Keys in an issued format and mixed values assigned to a credential's name are secrets (1).
-    Numbers, parts of paths and addresses, and values without any
-    credential word nearby that are short or mostly letters are not (0).
+    Keys in an issued format, long mixed values assigned to a credential's name and
+    passwords are secrets (1).  Numbers, parts of paths and addresses, single words after a colon,
+    and values without any credential word nearby that are short or mostly letters are not (0).
     """
-    mixed = F.col("value").rlike("[A-Za-z]") & ~F.lower("value").rlike("example|change.?me|xxxx|1234")
-    secret = F.col("value").rlike(ISSUED) | (F.col("before").rlike(ASSIGNED) & mixed)
+    filler = F.lower("value").rlike(r"example|change.?me|xxxx|1234|^(none|null|true|false|str|string)$|^[$<{%]")
+    mixed = (F.length("value") >= 8) & F.col("value").rlike("[A-Za-z]") & F.col("value").rlike("[0-9]")
+    word = F.col("before").rlike(r":\s+$") & F.col("value").rlike(r"^\p{L}+$")
+    password = F.col("before").rlike(PASSWORD)
+    secret = F.col("value").rlike(ISSUED) | (
+        F.col("before").rlike(ASSIGNED) & ~filler & (mixed | (password & ~word)))
     plain = ~F.col("before").rlike(CREDENTIAL_WORD) & ((F.length("value") < 16) | (_share("[0-9]") < 0.1))
-    harmless = F.col("value").rlike("^[0-9_/+-]+$") | F.col("before").rlike(r"[/.@]$") | plain
+    harmless = ~password & (F.col("value").rlike("^[0-9_/+.-]+$") | F.col("before").rlike(r"[/.@]$") | word | plain)
     return candidates.withColumn("label", F.when(secret, 1).when(harmless, 0)).where("label IS NOT NULL")
 
 

@@ -117,16 +117,24 @@ def label_by_format(candidates: DataFrame) -> DataFrame:
     return candidates.withColumn("label", F.when(secret, 1).when(harmless, 0)).where("label IS NOT NULL")
 
 
+def fitting_sample(labelled: DataFrame) -> DataFrame:
+    """At most ``FIT_ROWS`` different findings, as many of either label where there are enough.
+
+    Copies count once, so a text that occurs often does not displace other findings.
+    """
+    labelled = labelled.dropDuplicates(["value", "before", "after", "label"])
+    picked = [labelled.where(F.col("label") == value).orderBy(F.xxhash64("value", "before", "after"))
+              .limit(FIT_ROWS // 2) for value in (0, 1)]
+    return picked[0].unionByName(picked[1])
+
+
 def judge(candidates: DataFrame, labelled: DataFrame) -> DataFrame:
     """Add ``score``, the share of the forest's votes for a secret.
 
-    Both tables have ``FEATURES``; ``labelled`` also has ``label``.  At most
-    ``FIT_ROWS`` labelled rows are used, as many of either label where there are enough.  If all
+    Both tables have ``FEATURES``; ``labelled`` also has ``value, before, after, label``.  If all
     labels are equal every score is that label; without labels it is 1, so nothing is overlooked.
     """
-    picked = [labelled.where(F.col("label") == value).orderBy(F.xxhash64("value", "before", "after"))
-              .limit(FIT_ROWS // 2) for value in (0, 1)]
-    sample = saved(picked[0].unionByName(picked[1]).select(*FEATURES, F.col("label").cast("double").alias("label")))
+    sample = saved(fitting_sample(labelled).select(*FEATURES, F.col("label").cast("double").alias("label")))
     seen = [r.label for r in sample.select("label").distinct().collect()]
     if len(seen) < 2:
         return candidates.withColumn("score", F.lit(float(seen[0]) if seen else 1.0))

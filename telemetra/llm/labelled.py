@@ -17,10 +17,16 @@ def fold(doc_id: str = "doc_id") -> Column:
 def training_rows(documents: DataFrame, labels: DataFrame, label: str, limit: int) -> DataFrame:
     """At most ``limit`` labelled rows outside the held-out part, about half of them of each label.
 
-    Adds ``label`` and ``fold``.  The choice depends on ids alone, so reruns agree.
+    Adds ``label``, ``fold`` and ``weight``.  By their weights the labels have the shares that they
+    have among all labelled rows, so scores mean the same for tables of any size.  The choice depends on ids alone, so reruns agree.
     """
     marked = (labels.select("doc_id", F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
               .dropDuplicates(["doc_id"]).withColumn("fold", fold()).where(F.col("fold") != HELD_OUT))
     order = F.xxhash64("doc_id")
-    chosen = [marked.where(F.col("label") == value).orderBy(order).limit(limit // 2) for value in (0, 1)]
+    counts = {r["label"]: r["count"] for r in marked.groupBy("label").count().collect()}
+    taken = {value: min(count, limit // 2) for value, count in counts.items()}
+    scale = sum(taken.values()) / max(1, sum(counts.values()))
+    chosen = [marked.where(F.col("label") == value).orderBy(order).limit(limit // 2)
+              .withColumn("weight", F.lit(counts[value] / taken[value] * scale if value in counts else 1.0))
+              for value in (0, 1)]
     return documents.join(chosen[0].unionByName(chosen[1]), "doc_id")

@@ -75,18 +75,19 @@ class QualityModel(NamedTuple):
         return np.hstack([waves, np.ones((len(waves), 1))])
 
     def score(self, statistics: np.ndarray) -> np.ndarray:
-        return np.interp(self.features(statistics) @ self.weights, self.outputs, self.levels)
+        # A matrix product rounds equal rows differently by their place in the batch.
+        return np.interp(np.round(self.features(statistics) @ self.weights, 9), self.outputs, self.levels)
 
 
-def rising(outputs: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The isotonic curve nearest to 0/1 labels, as points to interpolate between.
+def rising(outputs: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The isotonic curve nearest to weighted 0/1 labels, as points to interpolate between.
 
     Neighbours that would fall are pooled.  Every pool counts half a case of each
     label more, so no score is quite certain.
     """
     pools: list[list[float]] = []  # cases, labels, sum of outputs
-    for output, label in sorted(zip(outputs.tolist(), labels.tolist())):
-        pools.append([1, label, output])
+    for output, label, weight in sorted(zip(outputs.tolist(), labels.tolist(), weights.tolist())):
+        pools.append([weight, weight * label, weight * output])
         while len(pools) > 1 and pools[-2][1] * pools[-1][0] >= pools[-1][1] * pools[-2][0]:
             last = pools.pop()
             pools[-1] = [a + b for a, b in zip(pools[-1], last)]
@@ -111,7 +112,7 @@ def _equations(model):
         total = np.zeros((FEATURES + 1, FEATURES + 2))
         for batch in batches:
             x = model.value.features(_matrix(batch.column("statistics")))
-            total += x.T @ np.column_stack([x, batch.column("label").to_numpy()])
+            total += (x * batch.column("weight").to_numpy()[:, None]).T @ np.column_stack([x, batch.column("label").to_numpy()])
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], names=["total"])
     return run
 
@@ -125,13 +126,13 @@ def _scores(model):
 
 
 def fit_quality(labelled: DataFrame) -> QualityModel:
-    """Fit a model on rows of ``statistics, label`` (0 or 1) and ``fold``.
+    """Fit a model on rows of ``statistics, label`` (0 or 1), ``fold`` and ``weight``.
 
     Needs at most ``FIT_ROWS`` rows.  Without rows of both labels every score is the label's mean,
     or one half.
     """
     spark = labelled.sparkSession
-    labelled = saved(labelled.select("statistics", "label", "fold").repartition(PARTS))
+    labelled = saved(labelled.select("statistics", "label", "fold", "weight").repartition(PARTS))
     places = [F.col("statistics")[i] for i in range(18)]
     moments = labelled.agg(F.mean("label"), *map(F.mean, places), *map(F.stddev_pop, places)).first()
     make = np.random.default_rng(11)
@@ -142,16 +143,16 @@ def fit_quality(labelled: DataFrame) -> QualityModel:
     if moments[0] is None or moments[0] in (0, 1):
         return model
     model = model._replace(mean=np.array(moments[1:19]), scale=np.maximum(np.array(moments[19:]), 1e-6))
-    fitted = labelled.where(F.col("fold") != CALIBRATION_FOLD).select("statistics", "label")
+    fitted = labelled.where(F.col("fold") != CALIBRATION_FOLD).select("statistics", "label", "weight")
     sums = fitted.mapInArrow(_equations(spark.sparkContext.broadcast(model)), "total binary").collect()
     total = sum(np.frombuffer(r.total).reshape(FEATURES + 1, FEATURES + 2) for r in sums)
     weights = np.linalg.solve(total[:, :-1] + RIDGE * np.eye(FEATURES + 1), total[:, -1])
     model = model._replace(weights=weights)
-    kept = labelled.where(F.col("fold") == CALIBRATION_FOLD).select("statistics", "label").toArrow()
+    kept = labelled.where(F.col("fold") == CALIBRATION_FOLD).select("statistics", "label", "weight").toArrow()
     if not kept.num_rows:
         return model._replace(outputs=np.array([0.0, 1.0]), levels=np.array([0.0, 1.0]))
     outputs = model.features(_matrix(kept["statistics"].combine_chunks())) @ weights
-    outputs, levels = rising(outputs, kept["label"].to_numpy())
+    outputs, levels = rising(outputs, kept["label"].to_numpy(), kept["weight"].to_numpy())
     return model._replace(outputs=outputs, levels=levels)
 
 

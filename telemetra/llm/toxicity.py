@@ -125,12 +125,13 @@ def _pool(x: np.ndarray, real: np.ndarray, model: Model, keep: dict | None = Non
     return pooled @ model["out"] + model["bias"]
 
 
-def gradients(x: np.ndarray, real: np.ndarray, label: np.ndarray, model: Model) -> tuple[float, Model]:
-    """Mean cross entropy of a batch of windows, and its gradient."""
+def gradients(x: np.ndarray, real: np.ndarray, label: np.ndarray, model: Model,
+              weight_of: np.ndarray | float = 1.0) -> tuple[float, Model]:
+    """Mean weighted cross entropy of a batch of windows, and its gradient."""
     keep: dict = {}
     output = _pool(x, real, model, keep)
-    loss = float(np.mean(np.logaddexp(0, output) - label * output))
-    error = (_sigmoid(output) - label) / len(label)
+    loss = float(np.mean(weight_of * (np.logaddexp(0, output) - label * output)))
+    error = weight_of * (_sigmoid(output) - label) / len(label)
     states, weight = keep["states"], keep["weight"]
     grad = {"out": keep["pooled"].T @ error, "bias": error.sum(keepdims=True)}
     to_pooled = error[:, None] * model["out"]
@@ -165,7 +166,7 @@ def new_network(seed: int = 0) -> Model:
     return {k: (make.normal(size=s) * (0 if k[0] == "b" else 0.4)).astype(np.float32) for k, s in shapes.items()}
 
 
-def train_network(x: np.ndarray, real: np.ndarray, label: np.ndarray) -> Model:
+def train_network(x: np.ndarray, real: np.ndarray, label: np.ndarray, weight: np.ndarray) -> Model:
     """Fit the network to windows (by step, then window) with Adam; equal input gives equal results."""
     model, make = new_network(), np.random.default_rng(1)
     first, second = ({k: np.zeros_like(v) for k, v in model.items()} for _ in range(2))
@@ -174,7 +175,7 @@ def train_network(x: np.ndarray, real: np.ndarray, label: np.ndarray) -> Model:
         order = make.permutation(len(label))
         for start in range(0, len(order), BATCH):
             pick, step = order[start:start + BATCH], step + 1
-            _, grad = gradients(x[:, pick], real[:, pick], label[pick], model)
+            _, grad = gradients(x[:, pick], real[:, pick], label[pick], model, weight[pick])
             for k, g in grad.items():
                 first[k] += 0.1 * (g - first[k])
                 second[k] += 0.01 * (g * g - second[k])
@@ -223,17 +224,18 @@ def _telling_windows(model):
             x, _ = _gather(inputs, first[pick], size[pick])
             yield pa.RecordBatch.from_arrays(
                 [pa.array([w.tobytes() for w in x.transpose(1, 0, 2).astype(np.float32)]), pa.array(size[pick]),
-                 pa.array(batch.column("label").to_numpy()[row[pick]])], names=["x", "size", "label"])
+                 pa.array(batch.column("label").to_numpy()[row[pick]]),
+                 pa.array(batch.column("weight").to_numpy()[row[pick]])], names=["x", "size", "label", "weight"])
     return run
 
 
 def fit_toxicity(labelled: DataFrame) -> Model:
-    """Count evidence and train the network on rows of ``text, label`` (0 or 1).
+    """Count evidence and train the network on rows of ``text, label`` (0 or 1) and ``weight``.
 
     Needs at most ``FIT_ROWS`` rows.  Without rows of both labels the model finds nothing.
     """
     spark = labelled.sparkSession
-    labelled = saved(labelled.select("text", "label").repartition(PARTS))
+    labelled = saved(labelled.select("text", "label", "weight").repartition(PARTS))
     counts = labelled.mapInArrow(_count, "seen binary, totals binary").collect()
     seen = sum(np.frombuffer(r.seen, np.int32).reshape(2, 2, PLACES) for r in counts)
     totals = sum(np.frombuffer(r.totals, np.int32) for r in counts)
@@ -243,10 +245,11 @@ def fit_toxicity(labelled: DataFrame) -> Model:
             "word_evidence": none, "gram_evidence": none, "bias": np.float32([-9])}
     tables = {"word_evidence": _evidence(seen[0], totals), "gram_evidence": _evidence(seen[1], totals)}
     rows = labelled.mapInArrow(_telling_windows(spark.sparkContext.broadcast(tables)),
-                               "x binary, size long, label int").toArrow().sort_by([("x", "ascending")])
+                               "x binary, size long, label int, weight double").toArrow().sort_by([("x", "ascending")])
     x = np.frombuffer(b"".join(rows["x"].to_pylist()), np.float32).reshape(-1, WINDOW, 3).transpose(1, 0, 2)
     real = np.arange(WINDOW)[:, None] < rows["size"].to_numpy()
-    return tables | train_network(x, real, rows["label"].to_numpy().astype(np.float32))
+    return tables | train_network(
+        x, real, rows["label"].to_numpy().astype(np.float32), rows["weight"].to_numpy().astype(np.float32))
 
 
 def _text_scores(column: pa.Array, model: Model) -> np.ndarray:

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from telemetra.llm import toxicity
+from telemetra.llm import quality, toxicity
 from telemetra.llm.labelled import HELD_OUT, fold
 from telemetra.llm.quality import rising, score_quality, text_statistics
 from telemetra.llm.texts import find_words
@@ -45,6 +45,18 @@ def test_toxicity_on_held_out_documents(spark, documents):
     assert len(odd) == 6 and odd[9001] == odd[9002] == odd[9003] == 0
 
 
+def test_bounded_samples_keep_the_shares_of_labels(spark, documents, monkeypatch):
+    monkeypatch.setattr(quality, "FIT_ROWS", 120)
+    monkeypatch.setattr(toxicity, "FIT_ROWS", 120)
+    docs = documents([(i, "the same text every time") for i in range(1500)])
+    labels = spark.createDataFrame([(i, int(i % 10 == 0), int(i % 10 != 0)) for i in range(1500)],
+                                   "doc_id long, toxic int, quality int")
+    pick = random.Random(3)
+    varied = documents([(i, " ".join(pick.choices(["a", "bcd", "Efghij", "42", "k."], k=60))) for i in range(1500)])
+    assert 0.8 < score_quality(varied, labels).agg(F.mean("score")).first()[0] < 0.97
+    assert 0.03 < score_toxicity(docs, labels).first().score < 0.2
+
+
 def test_without_labels(spark, documents):
     none = spark.createDataFrame([], "doc_id long, toxic int, quality int")
     assert [r.score < 0.3 for r in score_toxicity(documents([(1, "a b")]), none).collect()] == [True]
@@ -76,7 +88,7 @@ def test_windows_cover_every_word():
 
 
 def test_isotonic_curve_and_statistics():
-    outputs, levels = rising(np.array([0.1, 0.2, 0.3, 0.4]), np.array([0, 1, 0, 1]))
+    outputs, levels = rising(np.array([0.1, 0.2, 0.3, 0.4]), np.array([0, 1, 0, 1]), np.ones(4))
     assert (np.diff(levels) >= 0).all() and len(outputs) == 3
     assert text_statistics(pa.array([None, "", "A a!"])).shape == (3, 18)
     assert len(find_words(pa.array(["a b", None, "c"])).starts) == 3

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra.llm.bpe import encode_documents
+from telemetra.llm.importance import resample
 from telemetra.llm.labelled import HELD_OUT, fold
+from telemetra.llm.lexical_search import rank_documents
 from telemetra.llm.metric_search import largest_products, whole_vectors
 from telemetra.llm.mixing import plan_mix
 from telemetra.llm.ngram_join import link_near_copies
@@ -86,3 +88,13 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely every document is toxic, learned from the labelled ones that are not held out."""
     return _predicted(score_toxicity(corpus_table(spark, tables_dir, "documents"),
                                      corpus_table(spark, tables_dir, "labels")), TOXIC)
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return rank_documents(corpus_table(spark, tables_dir, "documents"), corpus_table(spark, tables_dir, "benchmark"))
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark, and the twentieth part of them drawn by it."""
+    return resample(corpus_table(spark, tables_dir, "documents"), corpus_table(spark, tables_dir, "benchmark"))

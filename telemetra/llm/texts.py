@@ -19,6 +19,9 @@ SLICE_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: ASCII bytes other than letters and digits: what lies between terms.
+PUNCTUATION = np.zeros(256, bool)
+PUNCTUATION[[b for b in range(128) if not chr(b).isalnum()]] = True
 _BYTE_CODES = np.random.default_rng(17).integers(1, 2**63, 256, dtype=np.uint64)
 _LOWER_CODES = _BYTE_CODES.copy()
 _LOWER_CODES[ord("A"):ord("Z") + 1] = _BYTE_CODES[ord("a"):ord("z") + 1]
@@ -77,14 +80,14 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
-def find_words(column: pa.Array) -> Words:
-    """Locate all words of a text column at once."""
+def find_words(column: pa.Array, gaps: np.ndarray = _SPACE) -> Words:
+    """Locate all words of a text column at once; ``gaps`` marks the bytes between words."""
     column = pc.fill_null(column.cast(pa.large_string()), "")
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
     raw = column.buffers()[2]
     data = np.frombuffer(raw, np.uint8)[offsets[0]:offsets[-1]] if raw else np.zeros(0, np.uint8)
     offsets = offsets - offsets[0]
-    inside = ~_SPACE[data]
+    inside = ~gaps[data]
     row_edge = np.zeros(len(data) + 1, bool)
     row_edge[offsets] = True
     open_before = np.concatenate([[False], inside])[:-1] & ~row_edge[:-1]

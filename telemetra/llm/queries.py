@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from telemetra.llm.bottom_k import group_near_copies
 from telemetra.llm.bpe import encode_documents
 from telemetra.llm.importance import resample
 from telemetra.llm.labelled import HELD_OUT, fold
@@ -98,3 +99,8 @@ def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's likeness to the benchmark, and the twentieth part of them drawn by it."""
     return resample(corpus_table(spark, tables_dir, "documents"), corpus_table(spark, tables_dir, "benchmark"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents stay when of near copies, with 85% of their three-word shingles in common, one is kept."""
+    return group_near_copies(corpus_table(spark, tables_dir, "documents"), words=3, percent=85)

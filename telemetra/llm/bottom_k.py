@@ -15,7 +15,8 @@ Documents of at most ``KEPT`` shingles are compared without any chance of a miss
 For longer ones ``MISSED`` bounds the chance that a pair at the threshold keeps too few common values.
 
 Equal sets are one node throughout.  In each list all are first compared with its
-first node; then those that it did not link are compared with the rest, in blocks.
+first node, the one that has most in common with the others; then those that it did
+not link are compared with the rest, in blocks.
 """
 
 from __future__ import annotations
@@ -41,8 +42,10 @@ KEPT = 256
 MISSED = 1e-9
 #: Bits of the filter of values that several documents keep (8 MB), whatever their number.
 FILTER_BITS = 1 << 26
-#: Nodes on each side of one block of comparisons.
-BLOCK = 1000
+#: Nodes, and their shingles, on each side of one block of comparisons.
+BLOCK, BLOCK_SHINGLES = 1000, 1 << 21
+#: Order of the nodes in a list: first comes the one whose values most others keep, as it is like most of them.
+FIRST = "struct(popular, node)"
 
 
 @lru_cache
@@ -117,7 +120,7 @@ def _with_enough_shared(sketches: DataFrame, shared: DataFrame, percent: int) ->
 
 
 def overlap_lists(sketches: DataFrame, percent: int) -> DataFrame:
-    """``value, node``: the values by which each node is looked up.
+    """``value, node, popular``: the values by which each node is looked up, and how many others keep values of the node.
 
     Takes ``node, size, kept``.  Two linked nodes have a value in common here; nodes without
     enough shared values are in no list.
@@ -130,8 +133,9 @@ def overlap_lists(sketches: DataFrame, percent: int) -> DataFrame:
                  .select("node", "needed", F.explode("kept").alias("value")).join(shared, "value")
                  .groupBy("node", "needed").agg(F.array_sort(F.collect_set(F.struct("n", "value"))).alias("shared"))
                  .where("size(shared) >= needed")
-                 .select("node", F.explode(F.expr("slice(shared.value, 1, size(shared) - needed + 1)")).alias("value")))
-    return looked_up.select("value", "node")
+                 .select("node", F.expr("aggregate(shared.n, 0L, (sum, n) -> sum + n)").alias("popular"),
+                         F.explode(F.expr("slice(shared.value, 1, size(shared) - needed + 1)")).alias("value")))
+    return looked_up.select("value", "node", "popular")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -149,51 +153,60 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
-def _overlapping(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of a block in different components that have enough kept values in common.
+def _linked_in_blocks(percent: int):
+    """Links that bring different components of a block together, one for each two of them.
 
     A block is a list of nodes; those marked ``rest`` are compared with those that are not.
     """
-    for batch in batches:
-        found = [np.zeros((2, 0), np.int64)]
-        members = batch.column("members")
-        node, component, needed, rest = (members.values.field(name).to_numpy(zero_copy_only=False)
-                                         for name in ("node", "component", "needed", "rest"))
-        kept = members.values.field("kept")
-        ends = np.concatenate([[0], np.cumsum(kept.value_lengths().to_numpy())])
-        flat, bounds = kept.flatten().to_numpy(), members.offsets.to_numpy()
-        for start, end in zip(bounds[:-1], bounds[1:]):
-            values = flat[ends[start]:ends[end]]
-            owner = np.repeat(np.arange(end - start), np.diff(ends[start:end + 1]))
-            listed = ~rest[start + owner]
-            order = np.argsort(values[listed], kind="stable")
-            values, owner = values[listed][order], owner[listed][order]
-            for i in start + np.flatnonzero(rest[start:end]):
-                own = flat[ends[i]:ends[i + 1]]
-                low, high = np.searchsorted(values, own, "left"), np.searchsorted(values, own, "right")
-                sizes = high - low
-                at = np.repeat(low - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
-                common = np.bincount(owner[at], minlength=end - start)
-                near = start + np.flatnonzero((common >= np.maximum(needed[i], needed[start:end]))
-                                              & (component[start:end] != component[i]))
-                found.append(np.stack([np.minimum(node[i], node[near]), np.maximum(node[i], node[near])]))
-        yield pa.RecordBatch.from_arrays(list(map(pa.array, np.concatenate(found, axis=1))), names=["a", "b"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            members = batch.column("members")
+            node, component, rest = (members.values.field(name).to_numpy(zero_copy_only=False)
+                                     for name in ("node", "component", "rest"))
+            shingles = members.values.field("shingles")
+            ends = np.concatenate([[0], np.cumsum(shingles.value_lengths().to_numpy(), dtype=np.int64)])
+            flat, bounds = shingles.flatten().to_numpy(), members.offsets.to_numpy()
+            found: list[tuple[int, int]] = []
+            for start, end in zip(bounds[:-1], bounds[1:]):
+                listed = start + np.flatnonzero(~rest[start:end])
+                sizes = np.diff(ends)[listed]
+                values = np.concatenate([flat[ends[i]:ends[i + 1]] for i in listed])
+                order = np.argsort(values, kind="stable")
+                values, owner = values[order], np.repeat(np.arange(len(listed)), sizes)[order]
+                place = component[start:end].copy()
+                for i in start + np.flatnonzero(rest[start:end]):
+                    own = flat[ends[i]:ends[i + 1]]
+                    low, high = np.searchsorted(values, own, "left"), np.searchsorted(values, own, "right")
+                    hits = high - low
+                    at = np.repeat(low - (np.cumsum(hits) - hits), hits) + np.arange(hits.sum())
+                    common = np.bincount(owner[at], minlength=len(listed))
+                    linked = listed[100 * common >= percent * (len(own) + sizes - common)]
+                    others, first = np.unique(place[linked - start], return_index=True)
+                    new = others != place[i - start]
+                    found += [(node[i], node[j]) for j in linked[first[new]]]
+                    place[np.isin(place, others[new])] = place[i - start]
+            yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in (zip(*found) if found else ([], []))],
+                                             names=["a", "b"])
+    return run
 
 
 def _across_components(lists: DataFrame, stars: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Possible links between nodes of a list that its first node did not bring together."""
-    placed = lists.join(stars, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    """Links between nodes of a list that its first node did not bring together."""
+    placed = (lists.join(stars, "node", "left").withColumn("component", F.coalesce("component", "node"))
+              .join(sets.select("node", F.size("shingles").alias("size")), "node"))
     sign = F.xxhash64("node")
     still_open = (placed.groupBy("value")
-                  .agg(F.min_by("component", "node").alias("main"), F.count("*").alias("n"), F.min("node").alias("low"),
-                       F.max("node").alias("high"), F.bit_xor(sign).alias("mark"), F.min("component").alias("first"),
+                  .agg(F.max_by("component", F.expr(FIRST)).alias("main"), F.count("*").alias("n"), F.min("node").alias("low"),
+                       F.max("node").alias("high"), F.bit_xor(sign).alias("mark"), F.min("component").alias("least"),
                        F.max("component").alias("last"))
-                  .where("first < last")
+                  .where("least < last")
                   # Lists of the same nodes need one comparison.
                   .groupBy("n", "low", "high", "mark", "main").agg(F.min("value").alias("value")))
     members = placed.join(still_open.select("value", "main"), "value").withColumn("rest", F.expr("component <> main"))
-    counts = members.groupBy("value").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("columns"),
-                                          F.ceil(F.count_if("rest") / BLOCK).cast("int").alias("rows"))
+    size_of_rest = F.when(F.col("rest"), F.col("size"))
+    parts = lambda count, size: F.greatest(F.ceil(count / BLOCK), F.ceil(size / BLOCK_SHINGLES)).cast("int")
+    counts = members.groupBy("value").agg(parts(F.count("*"), F.sum("size")).alias("columns"),
+                                          parts(F.count_if("rest"), F.sum(size_of_rest)).alias("rows"))
     members = members.join(counts, "value")
 
     def cells(side: DataFrame, own: str, other: str, rest: bool) -> DataFrame:
@@ -202,13 +215,12 @@ def _across_components(lists: DataFrame, stars: DataFrame, sets: DataFrame, perc
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
                 .select("value", "row", "column", "node", "component", F.lit(rest).alias("rest")))
 
-    kept = sets.select("node", _needed(F.size("shingles"), percent).alias("needed"),
-                       F.slice("shingles", 1, KEPT).alias("kept"))
     together = cells(members, "column", "row", False).unionByName(
         cells(members.where("rest"), "row", "column", True))
-    return (together.join(kept, "node").groupBy("value", "row", "column")
-            .agg(F.collect_list(F.struct("node", "component", "needed", "rest", "kept")).alias("members"))
-            .select("members").mapInArrow(_overlapping, "a long, b long").distinct())
+    return (together.join(sets, "node").groupBy("value", "row", "column")
+            .agg(F.collect_list(F.struct("node", "component", "rest", "shingles")).alias("members"))
+            .where("exists(members, m -> m.rest) AND exists(members, m -> NOT m.rest)")
+            .select("members").mapInArrow(_linked_in_blocks(percent), "a long, b long").distinct())
 
 
 def group_near_copies(documents: DataFrame, words: int = 3, percent: int = 85) -> DataFrame:
@@ -235,10 +247,10 @@ def group_near_copies(documents: DataFrame, words: int = 3, percent: int = 85) -
                  .mapInArrow(_full_sets(words), "node long, shingles array<long>")
                  .join(nodes, "node").dropDuplicates(["node"]))
 
-    firsts = lists.groupBy("value").agg(F.min("node").alias("a"))
+    firsts = lists.groupBy("value").agg(F.max_by("node", F.expr(FIRST)).alias("a"))
     to_first = lists.join(firsts, "value").select("a", F.col("node").alias("b")).where("a <> b").distinct()
     stars = saved(connected_components(_confirmed(to_first, sets, percent)))
-    links = (_confirmed(_across_components(lists, stars, sets, percent), sets, percent)
+    links = (_across_components(lists, stars, sets, percent)
              .unionByName(stars.select(F.col("node").alias("a"), F.col("component").alias("b"))))
     groups = connected_components(links)
 

@@ -151,8 +151,8 @@ def series_cadence(readings: DataFrame, chunk_ms: int = MS_PER_MINUTE) -> DataFr
                  F.first("max_ms").alias("max_ms")))
 
 
-def late_readings(readings: DataFrame, delay_ms: int = 5000, chunk_ms: int = 1000) -> DataFrame:
-    """Readings behind the watermark: the largest event time seen before them minus ``delay_ms``.
+def with_time_reached(readings: DataFrame, chunk_ms: int = 1000) -> DataFrame:
+    """Add ``reached_ms``, the largest event time of all series that arrived before a reading (null for the first).
 
     Arrival is the total order ``(timestamp, partition, offset)`` over all
     series.  The running maximum is built in three steps: over the days of broker
@@ -171,10 +171,15 @@ def late_readings(readings: DataFrame, delay_ms: int = 5000, chunk_ms: int = 100
     prefix = per_slice.join(days, "_day").select("_slice", F.greatest(
         "_before_day", F.max("_slice_max").over(earlier_slices)).alias("_before"))
     in_slice = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    seen = F.greatest(F.col("_before"), F.max("ts_ms").over(in_slice))
-    wm = F.col("_seen") - delay_ms
-    return (df.join(prefix, "_slice").withColumn("_seen", seen)
-            .where(F.col("_seen").isNotNull() & (F.col("ts_ms") < wm))
+    reached = F.greatest(F.col("_before"), F.max("ts_ms").over(in_slice))
+    return df.join(prefix, "_slice").withColumn("reached_ms", reached).drop("_slice", "_before")
+
+
+def late_readings(readings: DataFrame, delay_ms: int = 5000, chunk_ms: int = 1000) -> DataFrame:
+    """Readings behind the watermark: the largest event time seen before them minus ``delay_ms``."""
+    wm = F.col("reached_ms") - delay_ms
+    return (with_time_reached(readings, chunk_ms)
+            .where(F.col("reached_ms").isNotNull() & (F.col("ts_ms") < wm))
             .select("partition", "offset", "topic", "ts_ms", wm.alias("watermark_ms"),
                     (wm - F.col("ts_ms")).alias("lateness_ms")))
 

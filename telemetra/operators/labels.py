@@ -11,10 +11,12 @@ rare label over a day long, often a mistyped end, goes into buckets of 30 days.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemetra.functions.timecols import MS_PER_DAY, MS_PER_MINUTE, ms_to_timestamp, timestamp_ms
+from telemetra.operators.presence import CO2_THRESHOLD
+from telemetra.session import saved
 
 # Observations last minutes to hours; ten-minute buckets keep the copies of a
 # label few while splitting a flooding source's readings into small groups.
@@ -52,23 +54,29 @@ def moment_buckets(rows: DataFrame, ms: Column, bucket_ms: int) -> DataFrame:
     return rows.withColumn("width", F.explode(widths)).withColumn("bucket", F.floor(ms / F.col("width")))
 
 
-def presence_rule_accuracy(presence: DataFrame, labels: DataFrame,
-                           bucket_ms: int = LABEL_BUCKET_MS) -> DataFrame:
-    """Agreement of the CO2 rule with observed occupancy, per source.
+def _labelled(presence: DataFrame, labels: DataFrame, by: Column, bucket_ms: int) -> DataFrame:
+    """``source_id, <by>, label, n``: how many pairs of a label and a reading inside it there are.
 
-    Each label is paired with every reading of its source inside
-    ``[observed_from, observed_to)``; overlapping labels pair a reading more
-    than once.  Output: ``source_id, tp, fp, fn, tn, accuracy``.
+    Each label is paired with every reading of its source inside ``[observed_from, observed_to)``;
+    overlapping labels pair a reading more than once.  Readings at the same instant that agree in ``by`` pair
+    identically, so they are counted before the join (map-side combined), not joined one by one.
     """
     lab = label_buckets(clean_labels(labels), bucket_ms).select(
         "source_id", "width", "bucket", "observed_from", "observed_to", F.col("occupied").alias("label"))
-    # Readings at the same instant with the same flag pair identically, so they
-    # are counted before the join (map-side combined), not joined one by one.
-    readings = moment_buckets(presence.groupBy("source_id", "ts_ms", F.col("occupied").alias("rule"))
-                              .agg(F.count(F.lit(1)).alias("n")), F.col("ts_ms"), bucket_ms)
+    readings = moment_buckets(presence.groupBy("source_id", "ts_ms", by).agg(F.count(F.lit(1)).alias("n")),
+                              F.col("ts_ms"), bucket_ms)
     t = ms_to_timestamp(F.col("ts_ms"))
-    pairs = (readings.join(lab, ["source_id", "width", "bucket"])
-             .where((F.col("observed_from") <= t) & (t < F.col("observed_to"))))
+    return (readings.join(lab, ["source_id", "width", "bucket"])
+            .where((F.col("observed_from") <= t) & (t < F.col("observed_to"))))
+
+
+def presence_rule_accuracy(presence: DataFrame, labels: DataFrame,
+                           bucket_ms: int = LABEL_BUCKET_MS) -> DataFrame:
+    """Agreement of the CO2 rule with observed occupancy, per source.
+
+    Output: ``source_id, tp, fp, fn, tn, accuracy`` over all pairs of a label and a reading inside it.
+    """
+    pairs = _labelled(presence, labels, F.col("occupied").alias("rule"), bucket_ms)
     rule, label, n = F.col("rule"), F.col("label"), F.col("n")
 
     def pairs_where(cond):
@@ -81,6 +89,52 @@ def presence_rule_accuracy(presence: DataFrame, labels: DataFrame,
                         (F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn"))))
 
 
+def threshold_calibration(presence: DataFrame, labels: DataFrame, current: float = CO2_THRESHOLD,
+                          step: float = 10.0, bucket_ms: int = LABEL_BUCKET_MS) -> DataFrame:
+    """The CO2 level that best tells occupied from vacant, per source and, with null as source, over all.
+
+    A level ``t`` calls a reading occupied if ``value >= t`` and it is not NaN.  Candidates are all values of
+    the pairs, ``current`` and infinity; ties go to the one nearest ``current``, then to the lower.
+    Output: ``source_id, pairs, threshold, accuracy, accuracy_700``, the last being that of ``current``.
+
+    What a level gets right follows from the counts of both labels below it.  These running sums are taken
+    over ranges of ``step`` first and then inside each range, so not even all sources' values meet in one task.
+    """
+    v, n = F.col("value"), F.col("n")
+    by_value = (_labelled(presence, labels, v, bucket_ms).groupBy("source_id", "value")
+                .agg(F.sum(F.when(F.col("label"), n).otherwise(0)).alias("occupied"),
+                     F.sum(F.when(~F.col("label"), n).otherwise(0)).alias("vacant")))
+    by_value = saved(by_value.select(F.lit(False).alias("overall"), "source_id", "value", "occupied", "vacant")
+                     .unionByName(by_value.groupBy("value").agg(F.sum("occupied").alias("occupied"),
+                                                                F.sum("vacant").alias("vacant"))
+                                  .withColumns({"overall": F.lit(True), "source_id": F.lit("")})))
+    group = ["overall", "source_id"]
+    number = ~F.isnan(v)
+    totals = by_value.groupBy(*group).agg(
+        F.sum(F.col("occupied") + F.col("vacant")).alias("pairs"),
+        # Right above every value: vacant pairs; below every value: occupied ones, and vacant NaN.
+        F.sum(F.when(number, F.col("occupied")).otherwise(F.col("vacant"))).alias("right_below_all"))
+    always = totals.select(*group, F.explode(F.array(F.lit(current), F.lit(float("inf")))).alias("value"),
+                           F.lit(0).alias("occupied"), F.lit(0).alias("vacant"))
+    # Raising the level past a value loses its occupied pairs and wins its vacant ones.
+    levels = (by_value.where(number).unionByName(always).groupBy(*group, "value")
+              .agg(F.sum(F.col("vacant") - F.col("occupied")).alias("won"))
+              .withColumn("range", F.floor(v / step)))
+    before = lambda order, *keys: (Window.partitionBy(*group, *keys).orderBy(order)
+                                   .rowsBetween(Window.unboundedPreceding, -1))
+    ranges = (levels.groupBy(*group, "range").agg(F.sum("won").alias("won"))
+              .select(*group, "range", F.coalesce(F.sum("won").over(before("range")), F.lit(0)).alias("won_before")))
+    right = F.col("right_below_all") + F.col("won_before") + F.coalesce(
+        F.sum("won").over(before("value", "range")), F.lit(0))
+    judged = (levels.join(ranges, [*group, "range"]).join(totals, group).withColumn("right", right)
+              .groupBy(*group, "pairs")
+              .agg(F.max_by("value", F.struct("right", -F.abs(v - current), -v)).alias("threshold"),
+                   F.max("right").alias("most"), F.max(F.when(v == current, F.col("right"))).alias("now")))
+    return judged.select(F.when(~F.col("overall"), F.col("source_id")).alias("source_id"), "pairs", "threshold",
+                         (F.col("most") / F.col("pairs")).alias("accuracy"),
+                         (F.col("now") / F.col("pairs")).alias("accuracy_700"))
+
+
 def label_conflicts(labels: DataFrame, bucket_ms: int = LABEL_BUCKET_MS) -> DataFrame:
     """Pairs of overlapping labels of one source that disagree on occupancy.
 

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemetra.functions.text import strip_whitespace
-from telemetra.functions.timecols import MS_PER_MINUTE, floor_ms, ms_to_timestamp, truncate_timestamp
+from telemetra.functions.timecols import (MS_PER_DAY, MS_PER_MINUTE, floor_ms, ms_to_timestamp, truncate_timestamp,
+                                          utc_day)
 from telemetra.functions.topics import sensor_of, data_type_of, single_source_topic, source_of
 from telemetra.operators.ordering import scan_in_order
 
@@ -112,21 +113,48 @@ def occupancy_episodes(presence: DataFrame, chunk_ms: int = MS_PER_MINUTE) -> Da
             .drop("_run"))
 
 
-def room_occupancy(status: DataFrame, sources: DataFrame) -> DataFrame:
-    """Current occupancy per room from the newest state of each registered source in it.
+def rooms_of(sources: DataFrame) -> DataFrame:
+    """``source_id, building, room`` of every registered source with a room.
 
-    Room and building names are normalised (trimmed, lower-cased, runs of
-    spaces or hyphens made one space).  Sources missing from the registry or
-    without a room are left out.
+    Names are normalised: trimmed, lower-cased, runs of spaces or hyphens made one space.
     """
     def norm(c: Column) -> Column:
         return F.regexp_replace(F.lower(strip_whitespace(c)), r"[ \-]+", " ")
 
-    rooms = sources.where(F.col("room").isNotNull()).select(
-        "source_id", norm(F.col("room")).alias("room"), norm(F.col("building")).alias("building"))
-    return (status.join(rooms, "source_id")
+    return sources.where(F.col("room").isNotNull()).select(
+        "source_id", norm(F.col("building")).alias("building"), norm(F.col("room")).alias("room"))
+
+
+def room_occupancy(status: DataFrame, sources: DataFrame) -> DataFrame:
+    """Current occupancy per room from the newest state of each registered source in it.
+
+    Sources missing from the registry or without a room are left out.
+    """
+    return (status.join(rooms_of(sources), "source_id")
             .groupBy("building", "room")
             .agg(F.count(F.lit(1)).alias("sources"), F.count_if("occupied").alias("occupied_sources"),
                  F.max("ts_ms").alias("last_ts_ms"))
             .select("building", "room", "sources", "occupied_sources",
                     (F.col("occupied_sources") > 0).alias("occupied"), "last_ts_ms"))
+
+
+def room_usage_report(presence: DataFrame, sources: DataFrame, bucket_ms: int = 30_000) -> DataFrame:
+    """How much of the observed time each room was occupied, per UTC day.
+
+    Time is counted in buckets of ``bucket_ms``, each once per room however many boards report in it.
+    A room's buckets of a day are bits of one bitmap, so tasks hand on one small row per room and day.
+    Output: ``building, room, day, sources, observed_buckets, occupied_buckets, share, first_occupied_ms,
+    last_occupied_ms, co2_max``.
+    """
+    bucket = F.floor(F.pmod("ts_ms", F.lit(MS_PER_DAY)) / bucket_ms)  # bitmaps hold 32,768 bits
+    occupied_ms, value = F.when(F.col("occupied"), F.col("ts_ms")), F.col("value")
+    count = lambda position: F.bitmap_count(F.bitmap_construct_agg(position))
+    return (presence.join(rooms_of(sources), "source_id").withColumn("bucket", bucket)
+            .groupBy("building", "room", utc_day(F.col("ts_ms")).alias("day"))
+            .agg(F.count_distinct("source_id").alias("sources"), count(F.col("bucket")).alias("observed_buckets"),
+                 count(F.when(F.col("occupied"), F.col("bucket"))).alias("occupied_buckets"),
+                 F.min(occupied_ms).alias("first_occupied_ms"), F.max(occupied_ms).alias("last_occupied_ms"),
+                 F.max(F.when(~F.isnan(value), value)).alias("co2_max"))
+            .select("building", "room", "day", "sources", "observed_buckets", "occupied_buckets",
+                    (F.col("occupied_buckets") / F.col("observed_buckets")).alias("share"),
+                    "first_occupied_ms", "last_occupied_ms", "co2_max"))

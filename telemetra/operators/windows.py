@@ -12,8 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telemetra.functions.timecols import MIN_EPOCH_MS, ms_to_timestamp, timestamp_ms
+from telemetra.functions.timecols import MIN_EPOCH_MS, floor_ms, ms_to_timestamp, timestamp_ms, utc_day
 from telemetra.functions.topics import data_type_of, sensor_of, source_of, with_topic_dimensions
+from telemetra.session import saved
 
 WINDOW_SIZE = "5 minutes"
 WINDOW_SLIDE = "30 seconds"
@@ -115,7 +116,6 @@ def finite(v: Column) -> Column:
 
 def daily_summary(readings: DataFrame) -> DataFrame:
     """One row per normalised series and UTC day: count, first/last time, finite extremes and mean."""
-    from telemetra.functions.timecols import utc_day
     by = ["source_id", "sensor", "data_type"]
     v = finite(F.col("value"))
     return (with_topic_dimensions(readings).withColumn("day", utc_day(F.col("ts_ms")))
@@ -164,6 +164,79 @@ def aligned_readings(readings: DataFrame, bucket: str = "30 seconds") -> DataFra
             .select("source_id", _unshift("w.start").alias("bucket_start"), *names))
 
 
+def window_corrections(readings: DataFrame, delay_ms: int = 5000, slide_ms: int = 30_000,
+                       slides_per_window: int = 10) -> DataFrame:
+    """Sliding windows that a live job closed before all their readings had arrived, as published and complete.
+
+    Takes readings with ``reached_ms`` (see ``with_time_reached``): the live job had closed every window
+    that ends ``delay_ms`` or more before it.  Output: ``topic, window_start, window_end, n, missed, live_min,
+    live_max, live_avg, min, max, avg``; the ``live_`` columns are null where nothing was published.
+
+    Readings are first summed up by ``slide_ms`` pane and by how many of the pane's windows missed
+    them; both results of a window come from these sums, and only windows that missed something are built.
+    """
+    v, larger = F.col("value"), F.col("pane_max")
+    end_ms = F.col("ts_ms") - F.pmod("ts_ms", F.lit(slide_ms)) + slide_ms
+    closed = F.floor((F.col("reached_ms") - delay_ms - end_ms) / slide_ms) + 1
+    missed_by = F.least(F.greatest(F.coalesce(closed, F.lit(0)), F.lit(0)), F.lit(slides_per_window)).cast("int")
+    panes = saved(readings.groupBy("topic", end_ms.alias("pane_ms"), missed_by.alias("missed_by"))
+                  .agg(F.count("*").alias("n"), F.sum(v).alias("total"), F.min(v).alias("pane_min"),
+                       F.coalesce(F.max(F.when(~F.isnan(v), v)), F.max(v)).alias("pane_max")))
+
+    def windows_of(rows: DataFrame, count: Column) -> DataFrame:
+        """Each pane once for every one of its first ``count`` windows."""
+        return (rows.withColumn("later", F.explode(F.sequence(F.lit(0), count - 1)))
+                .withColumn("end_ms", F.col("pane_ms") + F.col("later") * slide_ms))
+
+    incomplete = windows_of(panes.where("missed_by > 0"), F.col("missed_by")).select("topic", "end_ms").distinct()
+    live = F.col("later") >= F.col("missed_by")
+
+    def stats(where: Column, prefix: str) -> list[Column]:
+        low, high = F.when(where, F.col("pane_min")), F.when(where, larger)
+        return [F.min(low).alias(f"{prefix}min"),
+                F.coalesce(F.max(F.when(~F.isnan(larger), high)), F.max(high)).alias(f"{prefix}max"),
+                (F.sum(F.when(where, F.col("total"))) / F.sum(F.when(where, F.col("n")))).alias(f"{prefix}avg")]
+
+    return (windows_of(panes, F.lit(slides_per_window)).join(incomplete, ["topic", "end_ms"], "left_semi")
+            .groupBy("topic", "end_ms")
+            .agg(F.sum("n").alias("n"), F.sum(F.when(~live, F.col("n"))).alias("missed"),
+                 *stats(live, "live_"), *stats(F.lit(True), ""))
+            .select("topic", ms_to_timestamp(F.col("end_ms") - slides_per_window * slide_ms).alias("window_start"),
+                    ms_to_timestamp(F.col("end_ms")).alias("window_end"), "n", "missed",
+                    "live_min", "live_max", "live_avg", "min", "max", "avg"))
+
+
+#: Sensors of one board that measure the same: quantity, then sensor and data type of both.
+TWINS = [
+    ("temperature", ("SCD41", "temperature"), ("DPS310", "temperature")),
+    ("illumination", ("BH1750", "illumination"), ("RPR", "0521rs_illumination")),
+]
+
+
+def twin_sensor_check(readings: DataFrame, bucket_ms: int = 30_000) -> DataFrame:
+    """How far the twin sensors of each board lie apart, per UTC day.
+
+    Both are averaged over buckets of ``bucket_ms``; only buckets with both count.  Output: ``source_id,
+    quantity, day, n, median_first, median_second, median_abs_diff``, exact medians over the day's buckets.
+    """
+    channel = F.concat(sensor_of(F.col("topic")), F.lit("/"), data_type_of(F.col("topic")))
+    quantity, value = F.lit(None).cast("string"), finite(F.col("value"))
+    for name, *pair in TWINS:
+        quantity = F.when(channel.isin(["/".join(twin) for twin in pair]), name).otherwise(quantity)
+    firsts = ["/".join(first) for _, first, _ in TWINS]
+    both = (readings.select(source_of(F.col("topic")).alias("source_id"), quantity.alias("quantity"),
+                            channel.isin(firsts).alias("first"), floor_ms(F.col("ts_ms"), bucket_ms).alias("bucket"),
+                            value.alias("value"))
+            .where("quantity IS NOT NULL AND value IS NOT NULL")
+            .groupBy("source_id", "quantity", "bucket")
+            .agg(F.avg(F.when(F.col("first"), F.col("value"))).alias("a"),
+                 F.avg(F.when(~F.col("first"), F.col("value"))).alias("b"))
+            .where("a IS NOT NULL AND b IS NOT NULL"))
+    return (both.groupBy("source_id", "quantity", utc_day(F.col("bucket")).alias("day"))
+            .agg(F.count("*").alias("n"), F.median("a").alias("median_first"), F.median("b").alias("median_second"),
+                 F.median(F.abs(F.col("a") - F.col("b"))).alias("median_abs_diff")))
+
+
 def compare_methods(readings: DataFrame, bucket_ms: int = 30_000, panes_per_window: int = 10) -> DataFrame:
     """Per raw topic and 30-second bucket: last raw value, bucket mean, and the sliding
     window ending with the bucket (min, max, mean).

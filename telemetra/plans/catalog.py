@@ -9,13 +9,15 @@ they wrote.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra.functions.text import utf8_text
 from telemetra.operators import encode, feed as feed_ops, labels, occupancy_model, presence, registry, rolling
 from telemetra.operators import validate, windows
-from telemetra.plans import analytics, control, history
+from telemetra.plans import analytics, control, history, open_data, silence
 from telemetra.plans.feed import (feed_lines, feed_readings, feed_records, topic_feed, topic_records,
                                   topic_values)
 from telemetra.session import run_folder
@@ -177,6 +179,18 @@ def late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_ops.late_readings(feed_readings(spark, tables_dir, deduped=True, arrival=True))
 
 
+def window_correction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Windows that the live job published wrongly or never, because readings came late, as published and complete."""
+    table = f"{run_folder(spark, 'window-corrections')}/corrections"
+    history.correct_windows(feed_readings(spark, tables_dir, deduped=True, arrival=True), table)
+    return history.read_corrections(spark, table)
+
+
+def twin_sensor_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily medians of each board's two thermometers and two light meters, and how far they lie apart."""
+    return windows.twin_sensor_check(feed_readings(spark, tables_dir, deduped=True))
+
+
 def source_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings per board and day against the 15-second cadence."""
     return feed_ops.source_completeness(feed_readings(spark, tables_dir, deduped=True))
@@ -271,6 +285,18 @@ def presence_rule_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
                                          read_table(spark, tables_dir, "presence_labels"))
 
 
+def threshold_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The CO2 level that agrees best with observed occupancy, per source and for all sources together."""
+    return labels.threshold_calibration(_presence(spark, tables_dir, deduped=True),
+                                        read_table(spark, tables_dir, "presence_labels"))
+
+
+def room_usage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per room and day: how much of the observed time it was occupied."""
+    return presence.room_usage_report(presence.detect_presence(owned_readings(spark, tables_dir)),
+                                      _sources(spark, tables_dir))
+
+
 def label_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Overlapping occupancy labels of one source that disagree."""
     return labels.label_conflicts(read_table(spark, tables_dir, "presence_labels"))
@@ -365,6 +391,17 @@ def csv_log_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.read_csv_log(spark, path)
 
 
+def open_data_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings written for sharing, boards under pseudonyms.
+
+    The session setting ``telemetra.export.secret`` keeps pseudonyms the same between exports; without it
+    each export has its own, which nobody can compute again.
+    """
+    secret = spark.conf.get("telemetra.export.secret", None) or secrets.token_hex()
+    return open_data.export_open_data(feed_readings(spark, tables_dir, deduped=True),
+                                      f"{run_folder(spark, 'open-data')}/readings", secret)
+
+
 def occupancy_status_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-source occupancy state table kept current by merging the feed."""
     table = f"{run_folder(spark, 'occupancy-state')}/state"
@@ -465,6 +502,14 @@ def occupancy_status_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.occupancy_state(spark, f"{work}/state")
 
 
+def silence_alert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silences of every board, raised and cleared as the feed streams in."""
+    work = run_folder(spark, "silence-stream")
+    stream_jobs.drain(stream_jobs.silence_alert_stream(_feed_stream(spark, tables_dir), f"{work}/heard",
+                                                       f"{work}/checkpoint", available_now=True))
+    return silence.silence_alerts(spark, f"{work}/heard")
+
+
 def history_archive_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted readings appended to the history table once per record."""
     work = run_folder(spark, "history-stream")

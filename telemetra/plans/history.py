@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from telemetra.functions.timecols import timestamp_ms, utc_day
 from telemetra.functions.topics import with_topic_dimensions
-from telemetra.operators import presence, validate, windows
+from telemetra.operators import feed, presence, validate, windows
 from telemetra.plans.feed import stage_classified, staged_readings, staged_rejects
 from telemetra.session import run_folder
 from telemetra.sinks import tables
@@ -149,3 +149,23 @@ def merge_downsample_history(records: DataFrame, archive: str, table: str,
 def read_downsample_history(spark: SparkSession, table: str) -> DataFrame:
     schema = "topic string, bucket_start timestamp, n long, min double, max double, avg double, day date"
     return spark.read.schema(schema).parquet(table).drop("day")
+
+
+# --- Corrections of published windows -------------------------------------------------
+
+CORRECTIONS = ("topic string, window_start timestamp, window_end timestamp, n long, missed long, live_min double, "
+               "live_max double, live_avg double, min double, max double, avg double")
+
+
+def correct_windows(readings: DataFrame, table: str) -> None:
+    """Write the windows that the live job closed too early, from readings with broker ``timestamp``.
+
+    Every run writes the table anew, so a window that was corrected before is replaced, not repeated, and a
+    run that stops halfway leaves the previous corrections in place.
+    """
+    tables.write_version(windows.window_corrections(feed.with_time_reached(readings)), table)
+
+
+def read_corrections(spark: SparkSession, table: str) -> DataFrame | None:
+    """The newest corrections, or None before the first run."""
+    return tables.read_versioned(spark, table, CORRECTIONS)

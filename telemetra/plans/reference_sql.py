@@ -432,3 +432,65 @@ SELECT topic, sum(rows)::BIGINT AS loaded, count(*) AS records, count(value) AS
        count(*) - count(value) AS invalid,
        count(*) FILTER (WHERE isnan(value) OR isinf(value)) AS nan_or_inf
 FROM v GROUP BY topic"""
+
+WINDOW_CORRECTIONS_SQL = _with(DEDUPED_READINGS_CTE, f"""
+, m AS (SELECT *, max(ts_ms) OVER (ORDER BY "timestamp", partition, "offset"
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen FROM readings),
+e AS (SELECT topic, value, floor(ts_ms / 30000)::BIGINT * 30000 + 30000 + k * 30000 AS end_ms, seen
+      FROM m, range(10) AS r(k)),
+l AS (SELECT *, coalesce(end_ms <= seen - 5000, false) AS late FROM e)
+SELECT topic, {_ts('end_ms - 300000')} AS window_start, {_ts('end_ms')} AS window_end, count(*) AS n,
+       count(*) FILTER (WHERE late) AS missed, min(value) FILTER (WHERE NOT late) AS live_min,
+       coalesce(max(value) FILTER (WHERE NOT late AND NOT isnan(value)), max(value) FILTER (WHERE NOT late)) AS live_max,
+       avg(value) FILTER (WHERE NOT late) AS live_avg, min(value) AS min, {_max('value')} AS max, avg(value) AS avg
+FROM l GROUP BY topic, end_ms HAVING bool_or(late)""")
+
+SILENCE_ALERTS_SQL = _with(CLASSIFIED_CTE, """
+, t AS (SELECT source_id, "timestamp" AS last_seen,
+               lead("timestamp") OVER (PARTITION BY source_id ORDER BY "timestamp") AS back_at FROM readings)
+SELECT source_id, last_seen, back_at FROM t
+WHERE coalesce(back_at, (SELECT max("timestamp") FROM lines)) > last_seen + INTERVAL 5 MINUTES""")
+
+THRESHOLD_CALIBRATION_SQL = _with(DEDUPED_READINGS_CTE, _PRESENCE + _LABELS + """
+, per_source AS (
+  SELECT p.source_id, p.value, l.occupied AS label
+  FROM presence p JOIN labels l ON p.source_id = l.source_id
+   AND l.observed_from <= make_timestamptz(p.ts_ms * 1000) AND make_timestamptz(p.ts_ms * 1000) < l.observed_to
+),
+pairs AS (SELECT * FROM per_source UNION ALL SELECT NULL, value, label FROM per_source),
+histogram AS (SELECT source_id, value, label, count(*) AS n FROM pairs GROUP BY ALL),
+candidates AS (SELECT source_id, value AS t FROM pairs WHERE NOT isnan(value)
+               UNION SELECT source_id, unnest([700.0, 'inf'::DOUBLE]) FROM pairs),
+judged AS (SELECT c.source_id, t, sum(n) AS pairs,
+                  sum(n) FILTER (WHERE (NOT isnan(value) AND value >= t) = label) AS hits
+           FROM candidates c JOIN histogram h ON c.source_id IS NOT DISTINCT FROM h.source_id GROUP BY ALL)
+SELECT source_id, max(pairs)::BIGINT AS pairs, arg_max(t, (coalesce(hits, 0), -abs(t - 700), -t)) AS threshold,
+       max(coalesce(hits, 0)) / max(pairs) AS accuracy,
+       max(coalesce(hits, 0)) FILTER (WHERE t = 700) / max(pairs) AS accuracy_700
+FROM judged GROUP BY source_id""")
+
+ROOM_USAGE_SQL = _with(CLASSIFIED_CTE, _PRESENCE + f"""
+, r AS (SELECT {_NORM.format(c='s.building')} AS building, {_NORM.format(c='s.room')} AS room, r.*,
+               (DATE '1970-01-01' + floor(ts_ms / 86400000)::INTEGER) AS day, floor(ts_ms / 30000) AS bucket
+        FROM presence r JOIN sensor_sources s ON r.source_id = s.source_id
+        WHERE s.room IS NOT NULL AND s.registered_at <= {_T} AND (s.retired_at IS NULL OR {_T} < s.retired_at))
+SELECT building, room, day, count(DISTINCT source_id) AS sources, count(DISTINCT bucket) AS observed_buckets,
+       count(DISTINCT bucket) FILTER (WHERE occupied) AS occupied_buckets,
+       count(DISTINCT bucket) FILTER (WHERE occupied) / count(DISTINCT bucket) AS share,
+       min(ts_ms) FILTER (WHERE occupied) AS first_occupied_ms, max(ts_ms) FILTER (WHERE occupied) AS last_occupied_ms,
+       max(value) FILTER (WHERE NOT isnan(value)) AS co2_max
+FROM r GROUP BY building, room, day""")
+
+TWIN_SENSORS_SQL = _with(DEDUPED_READINGS_CTE, """
+, t AS (SELECT source_id, floor(ts_ms / 30000)::BIGINT AS bucket, value, sensor || '/' || data_type AS channel
+        FROM readings WHERE isfinite(value)),
+b AS (
+  SELECT source_id, 'temperature' AS quantity, bucket, avg(value) FILTER (WHERE channel = 'SCD41/temperature') AS a,
+         avg(value) FILTER (WHERE channel = 'DPS310/temperature') AS b FROM t GROUP BY ALL
+  UNION ALL
+  SELECT source_id, 'illumination', bucket, avg(value) FILTER (WHERE channel = 'BH1750/illumination'),
+         avg(value) FILTER (WHERE channel = 'RPR/0521rs_illumination') FROM t GROUP BY ALL
+)
+SELECT source_id, quantity, (DATE '1970-01-01' + floor(bucket / 2880)::INTEGER) AS day, count(*) AS n,
+       median(a) AS median_first, median(b) AS median_second, median(abs(a - b)) AS median_abs_diff
+FROM b WHERE a IS NOT NULL AND b IS NOT NULL GROUP BY 1, 2, 3""")

@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from telemetra.plans import history
+from telemetra.plans import history, silence
 from telemetra.operators import presence, validate
 from telemetra.session import ship_package
 from telemetra.sinks.broker import mirror_to_console
@@ -88,6 +88,15 @@ def history_archive_stream(records: DataFrame, table: str, checkpoint: str,
     return to_batches(records, merge, checkpoint, available_now=available_now)
 
 
+def silence_alert_stream(records: DataFrame, table: str, checkpoint: str,
+                         available_now: bool = False) -> StreamingQuery:
+    """Keep the table behind ``silence_alerts`` current: alerts come and go with each micro-batch."""
+    def add(batch: DataFrame, batch_id: int) -> None:
+        silence.add_heard(batch, table, join=batch_id % silence.JOIN_EVERY == silence.JOIN_EVERY - 1)
+
+    return to_batches(records, add, checkpoint, available_now=available_now)
+
+
 def to_console(stream: DataFrame, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Mirror every message of a stream to standard output (for operators watching the feed)."""
     ship_package(stream.sparkSession)

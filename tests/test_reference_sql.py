@@ -67,6 +67,11 @@ CASES = {
     "threshold_crossings": (catalog.threshold_crossings, sql.THRESHOLD_CROSSINGS_SQL),
     "rolling_mean": (catalog.rolling_mean, sql.ROLLING_MEAN_SQL),
     "rolling_mean_stream": (catalog.rolling_mean_stream, sql.ROLLING_MEAN_SQL),
+    "window_correction_job": (catalog.window_correction_job, sql.WINDOW_CORRECTIONS_SQL),
+    "silence_alert_stream": (catalog.silence_alert_stream, sql.SILENCE_ALERTS_SQL),
+    "threshold_calibration": (catalog.threshold_calibration, sql.THRESHOLD_CALIBRATION_SQL),
+    "room_usage_report": (catalog.room_usage_report, sql.ROOM_USAGE_SQL),
+    "twin_sensor_check": (catalog.twin_sensor_check, sql.TWIN_SENSORS_SQL),
     "topic_feed_quality": (catalog.topic_feed_quality, sql.TOPIC_FEED_QUALITY_SQL),
 }
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from telemetra.functions.timecols import truncate_timestamp
 from telemetra.functions.topics import single_source_topic
 from telemetra.operators.ordering import scan_in_order
-from telemetra.sources.broker import ARRIVAL_ORDER
+from telemetra.sources.broker import ARRIVAL_ORDER, RECORD_ID
 
 FRAME_ROWS = 20
 EMIT_EVERY = 2
@@ -39,14 +39,29 @@ def number_valid(values: DataFrame, chunk_ms: int = 60_000) -> DataFrame:
 def open_frames(values: DataFrame, size: int = FRAME_ROWS, every: int = EMIT_EVERY) -> DataFrame:
     """The last readings of each light topic, from which the means of coming readings go on.
 
-    A multiple of ``every`` is left out, so numbering what is kept emits at the same readings.
+    A multiple of ``every`` is left out, so numbering what is kept emits at the same readings.  Adds each one's
+    number ``k`` within ``values``.
     """
     light = values.where(single_source_topic(F.col("topic"), LIGHT_SUFFIX))
     newest = Window.partitionBy("topic").orderBy(*map(F.desc, ARRIVAL_ORDER))
     last = light.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") <= size + every - 2)
     total = light.groupBy("topic").agg(F.count(F.lit(1)).alias("_total"))
     keep = size - 1 + F.pmod(F.col("_total") - (size - 1), F.lit(every))
-    return last.join(total, "topic").where(F.col("_rank") <= keep).drop("_rank", "_total")
+    return (last.join(total, "topic").where(F.col("_rank") <= keep)
+            .withColumn("k", F.col("_total") - F.col("_rank") + 1).drop("_rank", "_total"))
+
+
+def continue_rolling_mean(values: DataFrame, held: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Means of further readings after those ``held`` from before, and what to hold next.
+
+    Both parts together give the means that one run over all readings gives, with the same numbers ``k``.
+    """
+    before = held.groupBy("topic").agg((F.min("k") - 1).alias("_before"))
+    number = F.col("k") + F.coalesce("_before", F.lit(0))
+    together = held.drop("k").unionByName(values)
+    means = rolling_mean(together).join(held.select(*RECORD_ID), RECORD_ID, "left_anti")
+    return tuple(df.join(before, "topic", "left").withColumn("k", number).drop("_before")
+                 for df in (means, open_frames(together)))
 
 
 def rolling_mean(values: DataFrame, size: int = FRAME_ROWS, every: int = EMIT_EVERY,

@@ -57,11 +57,18 @@ def run_analytics_job(spark: SparkSession, records: DataFrame, work_dir: str,
     ``servers`` they are also published to ``output_topic``, at least once.
 
     A run that stopped halfway does not count and is simply started again.  Once a run
-    has finished, ``work_dir`` belongs to its records: another call only returns the
-    messages.  Windows that stay open between increments need the streaming job.
+    has finished, ``work_dir`` belongs to its records: another call with them only returns the
+    messages, and one with other records is an error.  Windows that stay open between increments need the
+    streaming job.
     """
-    if not tables.finished_runs(spark, work_dir):
+    taken = records.agg(F.count("*").alias("records"),
+                        F.coalesce(F.bit_xor(F.xxhash64("topic", "partition", "offset")), F.lit(0)).alias("mark"))
+    if tables.finished_runs(spark, work_dir):
+        if tables.read_runs(spark, work_dir, "taken").first() != taken.first():
+            raise ValueError(f"{work_dir} holds the messages of other records; a new run needs a folder of its own")
+    else:
         run = tables.new_run(spark, work_dir)
+        taken.write.parquet(f"{run}/taken")
         staged = stage_classified(records, f"{run}/classified")
         tables.append_quarantine(staged_rejects(staged), f"{run}/quarantine")
         messages = messages_from_readings(staged_readings(staged), owner)

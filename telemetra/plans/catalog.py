@@ -21,7 +21,7 @@ from telemetra.plans import analytics, control, history, open_data, silence
 from telemetra.plans.feed import (feed_lines, feed_readings, feed_records, topic_feed, topic_records,
                                   topic_values)
 from telemetra.session import run_folder
-from telemetra.sinks.tables import read_runs
+from telemetra.sinks.tables import finished_runs, read_runs
 from telemetra.sources import broker
 from telemetra.sources.tables import read_table, stream_table
 from telemetra.streaming import jobs as stream_jobs
@@ -361,6 +361,13 @@ def write_multiplexed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_runs(spark, work, "output").select("value")
 
 
+def write_console(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prints every message of the analytics job on standard output and returns the lines."""
+    work = run_folder(spark, "analytics")
+    analytics.run_analytics_job(spark, feed_records(spark, tables_dir), work, console=True)
+    return read_runs(spark, work, "output").select(F.col("value").alias("line"))
+
+
 def write_routed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records the control job publishes, each on its destination topic."""
     work = run_folder(spark, "control")
@@ -419,6 +426,7 @@ def downsample_history_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- Streams ------------------------------------------------------------------------------
 
 MESSAGE_SCHEMA = "topic string, payload string"
+COMMAND_SCHEMA = "topic string, partition int, offset long, value double, command string"
 
 
 def _drain_to_files(spark: SparkSession, name: str, stream: DataFrame, mode: str = "append") -> DataFrame:
@@ -474,24 +482,31 @@ def dedupe_feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def threshold_command_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """CO2 commands emitted as per-series readings arrive."""
-    return _drain_to_files(spark, "command-stream",
-                           stream_ops.threshold_command_stream(_topic_stream(spark, tables_dir)))
+    """CO2 commands emitted as per-series readings arrive, and routed to the actuator topics."""
+    work = run_folder(spark, "command-stream")
+    for query in stream_jobs.start_commands(_topic_stream(spark, tables_dir), work, available_now=True).values():
+        stream_jobs.drain(query)
+    return spark.read.schema(COMMAND_SCHEMA).parquet(f"{work}/commands")
+
+
+def _control_stream(spark: SparkSession, tables_dir: str, table: str, schema: str) -> DataFrame:
+    """One table of the streaming control job's runs; none if no record came."""
+    work = run_folder(spark, "control-stream")
+    stream_jobs.drain(stream_jobs.start_control_job(_topic_stream(spark, tables_dir), work, available_now=True))
+    return read_runs(spark, work, table) if finished_runs(spark, work) else spark.createDataFrame([], schema)
 
 
 def rolling_mean_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rolling light means with state carried across micro-batches and restarts."""
-    return _drain_to_files(spark, "rolling-stream",
-                           stream_ops.rolling_mean_stream(_topic_stream(spark, tables_dir)))
+    return _control_stream(spark, tables_dir, "means",
+                           "topic string, partition int, offset long, k long, n long, avg double").select(
+                               "topic", "partition", "offset", "k", "n", "avg")
 
 
 def control_job_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Routed messages of the streaming control job (bad payloads quarantined alongside)."""
-    work = run_folder(spark, "control-stream")
-    queries = stream_jobs.start_control_job(_topic_stream(spark, tables_dir), work, available_now=True)
-    for query in queries.values():
-        stream_jobs.drain(query)
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(f"{work}/out")
+    return _control_stream(spark, tables_dir, "output", "topic string, value string").select(
+        "topic", F.col("value").alias("payload"))
 
 
 def occupancy_status_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -38,8 +38,8 @@ def run_control_job(spark: SparkSession, records: DataFrame, work_dir: str,
     than those before, and the messages are those of a single run.  A run that
     stopped halfway does not count and is simply started again.
 
-    Each run keeps its bad payloads in ``quarantine`` and its messages in ``output``
-    (see ``read_runs``); with ``servers`` each message is also published to its own
+    Each run keeps its bad payloads in ``quarantine``, its rolling means in ``means`` and its messages in
+    ``output`` (see ``read_runs``); with ``servers`` each message is also published to its own
     topic, at least once.
     """
     before, run = tables.finished_runs(spark, work_dir), tables.new_run(spark, work_dir)
@@ -52,15 +52,15 @@ def run_control_job(spark: SparkSession, records: DataFrame, work_dir: str,
     validate.rejected_topic_values(parsed.where("value IS NULL")).write.parquet(f"{run}/quarantine")
 
     values = parsed.where("value IS NOT NULL").drop("payload")
-    held = spark.read.parquet(f"{before[-1]}/frames") if before else values.limit(0)
-    together = held.unionByName(values)
-    means = rolling.rolling_mean(together).join(held, broker.RECORD_ID, "left_anti")
-    messages = encode.encode_control_messages(means, presence.threshold_command(values))
+    held = spark.read.parquet(f"{before[-1]}/frames") if before else values.limit(0).withColumn("k", F.lit(0))
+    means, frames = rolling.continue_rolling_mean(values, held)
+    means.write.parquet(f"{run}/means")
+    messages = encode.encode_control_messages(spark.read.parquet(f"{run}/means"), presence.threshold_command(values))
     broker_sink.write_routed(messages, None, path=f"{run}/output")
     if servers:
         broker_sink.write_records(spark.read.parquet(f"{run}/output"), servers)
 
-    rolling.open_frames(together).write.parquet(f"{run}/frames")
+    frames.write.parquet(f"{run}/frames")
     last = parsed.groupBy("topic", "partition").agg(F.max("offset").alias("last_offset"))
     if before:
         last = last.unionByName(offsets).groupBy("topic", "partition").agg(F.max("last_offset").alias("last_offset"))

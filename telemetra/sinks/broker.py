@@ -8,9 +8,10 @@ which is what a landing job would store.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telemetra.session import ship_package
@@ -51,14 +52,18 @@ def write_routed(messages: DataFrame, servers: str | None = None, path: str | No
 
 
 def mirror_to_console(messages: DataFrame) -> None:
-    """Print every message as a ``topic,payload`` line from the task that holds it.
+    """Print every message as a ``topic,payload`` line on the standard output of the process that runs the job.
 
-    On a cluster the lines are in the executors' logs; none go through the driver.
+    Executors send what they print to their own logs, so the lines are handed over: the driver holds those of one
+    partition at a time, and they come joined into blocks, not row by row.
     """
     ship_package(messages.sparkSession)
-    messages.select("topic", "payload").foreachPartition(_print_lines)
+    lines = messages.select(F.concat("topic", F.lit(","), "payload").alias("line"))
+    for block in lines.mapInArrow(_join_lines, "lines string").toLocalIterator():
+        print(block.lines, flush=True)
 
 
-def _print_lines(rows: Iterable[Row]) -> None:
-    for row in rows:
-        print(row.topic, row.payload, sep=",", flush=True)
+def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if batch.num_rows:
+            yield pa.RecordBatch.from_pydict({"lines": ["\n".join(batch.column("line").to_pylist())]})

@@ -14,8 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _VERSION = re.compile(r"^v=(\d{8})$")
-#: An empty file that makes a run count.
-_FINISHED = "_FINISHED"
+#: Ends the name of an empty file that makes the run beside it count.
+_FINISHED = ".finished"
 
 
 def append_quarantine(rejected: DataFrame, path: str) -> None:
@@ -73,10 +73,8 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 def finished_runs(spark: SparkSession, work_dir: str) -> list[str]:
     """Folders of a job's finished runs in ``work_dir``, in order; a run that stopped halfway is none."""
     fs, root = _fs(spark, work_dir)
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     names = [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
-    return [f"{work_dir}/{name}" for name in sorted(names)
-            if name.startswith("run-") and fs.exists(path(f"{work_dir}/{name}/{_FINISHED}"))]
+    return [f"{work_dir}/{name.removesuffix(_FINISHED)}" for name in sorted(names) if name.endswith(_FINISHED)]
 
 
 def new_run(spark: SparkSession, work_dir: str) -> str:
@@ -86,7 +84,7 @@ def new_run(spark: SparkSession, work_dir: str) -> str:
 
 def finish_run(spark: SparkSession, run: str) -> None:
     """Make all tables of a run count at once."""
-    fs, marker = _fs(spark, f"{run}/{_FINISHED}")
+    fs, marker = _fs(spark, run + _FINISHED)
     fs.create(marker).close()
 
 

@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from telemetra.plans import history, silence
+from telemetra.plans import control, history, silence
 from telemetra.operators import presence, validate
 from telemetra.session import ship_package
 from telemetra.sinks.broker import mirror_to_console
@@ -133,19 +133,36 @@ def start_analytics_job(records: DataFrame, work_dir: str, owner: str | None = N
 
 
 def start_control_job(records: DataFrame, work_dir: str, servers: str | None = None,
-                      available_now: bool = False) -> dict[str, StreamingQuery]:
-    """Start the streaming control job: quarantine of bad payloads and routed messages."""
+                      available_now: bool = False) -> StreamingQuery:
+    """Start the streaming control job: each micro-batch is one run of the control job in ``work_dir``.
+
+    Rolling means go on from run to run, and a micro-batch that is repeated after a failure finds its
+    offsets already read.  ``read_runs`` gives the ``quarantine``, ``means`` and ``output`` of all runs.
+    """
+    def run(batch: DataFrame, batch_id: int) -> None:
+        control.run_control_job(batch.sparkSession, batch, work_dir, servers)
+
+    return to_batches(records, run, f"{work_dir}/checkpoint", available_now=available_now)
+
+
+def start_commands(records: DataFrame, work_dir: str, servers: str | None = None,
+                   available_now: bool = False) -> dict[str, StreamingQuery]:
+    """Start only the CO2 commands: a table of them, and each sent to its board's actuator topic.
+
+    Without ``servers`` the messages go to the parquet archive ``<work_dir>/routed``.
+    """
     from pyspark.sql import functions as F
 
+    from telemetra.operators.encode import encode_command_messages
     from telemetra.streaming import operators as ops
 
-    messages = ops.control_stream(records)
-    started = {"quarantine": to_files(ops.topic_quarantine_stream(records), f"{work_dir}/quarantine",
-                                      f"{work_dir}/quarantine-checkpoint", available_now=available_now)}
+    commands = ops.threshold_command_stream(records)
+    routed = encode_command_messages(commands).select("topic", F.col("payload").alias("value"))
+    started = {"commands": to_files(commands, f"{work_dir}/commands", f"{work_dir}/commands-checkpoint",
+                                    available_now=available_now)}
     if servers:
-        routed = messages.select("topic", F.col("payload").alias("value"))
-        started["messages"] = to_broker(routed, servers, f"{work_dir}/checkpoint", available_now=available_now)
+        started["routed"] = to_broker(routed, servers, f"{work_dir}/routed-checkpoint", available_now=available_now)
     else:
-        started["messages"] = to_files(messages, f"{work_dir}/out", f"{work_dir}/checkpoint",
-                                       available_now=available_now)
+        started["routed"] = to_files(routed, f"{work_dir}/routed", f"{work_dir}/routed-checkpoint",
+                                     available_now=available_now)
     return started

@@ -10,26 +10,59 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from telemetra.functions.text import utf8_text
-from telemetra.functions.topics import single_source_topic
-from telemetra.operators import encode, presence, rolling, validate, windows
+from telemetra.operators import encode, presence, validate, windows
 from telemetra.session import ship_package
 from telemetra.sources import broker
 
+
+#: How long a record is remembered, in broker time of its own partition.
+REMEMBERED = pd.Timedelta(hours=1)
+SEEN_OFFSETS = "first array<long>, last array<long>, latest array<long>"
+
+
+def _join_ranges(first: np.ndarray, last: np.ndarray, latest: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ranges of offsets in order, neighbouring ones made one; ``latest`` is a range's greatest broker time."""
+    order = np.argsort(first)
+    first, last, latest = first[order], last[order], latest[order]
+    starts = np.flatnonzero(np.concatenate([[True], first[1:] > last[:-1] + 1]))
+    return first[starts], last[np.append(starts[1:], len(last)) - 1], np.maximum.reduceat(latest, starts)
+
+
+def _drop_seen(key, batches, state):
+    ranges = tuple(np.array(part, np.int64) for part in (state.get if state.exists else ([], [], [])))
+    for batch in batches:
+        offsets, (first, last, _) = batch["offset"].to_numpy(), ranges
+        at = np.searchsorted(first, offsets, "right") - 1
+        seen = at >= 0
+        seen[seen] = offsets[seen] <= last[at[seen]]
+        fresh = batch[~seen].drop_duplicates("offset")
+        if len(fresh):
+            new = fresh["offset"].to_numpy()
+            ranges = _join_ranges(*map(np.concatenate, zip(ranges, (new, new, fresh["timestamp"].to_numpy()))))
+            yield fresh
+    kept = ranges[2] >= ranges[2].max() - REMEMBERED // pd.Timedelta(microseconds=1)
+    state.update(tuple(part[kept].tolist() for part in ranges))
+
+
 def dedupe_stream(records: DataFrame) -> DataFrame:
     """Drop records whose (topic, partition, offset) was already seen.
 
-    No watermark bounds the memory: one watermark holds for all topics, and would
-    also drop new records of a topic that lags behind the others.  The state
-    store keeps one identity for each record on disk.
+    Offsets are nearly gapless, so what was seen is kept as a few ranges per partition, and ranges an hour
+    of broker time behind their partition's newest record are forgotten: landed copies carry the
+    same time.  Each partition has its own clock.  One watermark for all would drop new records of a topic
+    that lags behind the others.  A partition is handled by one task, as when it is read from the broker.
     """
-    return records.dropDuplicates(broker.RECORD_ID)
+    schema = records.schema
+    ship_package(records.sparkSession)
+    as_micros = records.withColumn("timestamp", F.unix_micros("timestamp"))
+    fresh = as_micros.groupBy("topic", "partition").applyInPandasWithState(
+        _drop_seen, as_micros.schema, SEEN_OFFSETS, "append", GroupStateTimeout.NoTimeout)
+    return fresh.withColumn("timestamp", F.timestamp_micros("timestamp")).select(*schema.names)
 
 
 def readings_stream(records: DataFrame) -> DataFrame:
@@ -81,102 +114,8 @@ def topic_values_stream(records: DataFrame) -> DataFrame:
             .select("topic", "partition", "offset", "timestamp", "value"))
 
 
-def topic_quarantine_stream(records: DataFrame) -> DataFrame:
-    """Per-series records whose payload is not a number or not UTF-8, with reason ``bad_value``."""
-    df = dedupe_stream(records).select("topic", "partition", "offset", "timestamp",
-                                       utf8_text(F.col("value")).alias("payload"))
-    return validate.rejected_topic_values(df)
-
-
 def threshold_command_stream(records: DataFrame) -> DataFrame:
     """CO2 commands for each per-series CO2 reading as it arrives."""
     values = topic_values_stream(records)
     return (presence.threshold_command(values)
             .select("topic", "partition", "offset", "value", "command"))
-
-
-ROLLING_OUTPUT = T.StructType([
-    T.StructField("topic", T.StringType()),
-    T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()),
-    T.StructField("k", T.LongType()),
-    T.StructField("n", T.LongType()),
-    T.StructField("avg", T.DoubleType()),
-    T.StructField("avg_is_nan", T.BooleanType()),
-])
-
-ROLLING_STATE = T.StructType([
-    T.StructField("buffer", T.ArrayType(T.DoubleType())),
-    T.StructField("k", T.LongType()),
-    T.StructField("since_emit", T.LongType()),
-])
-
-
-def rolling_frames(buffer: np.ndarray, values: np.ndarray, k0: int, size: int, every: int):
-    """Emitting positions and means for new ``values`` after ``k0`` readings.
-
-    ``buffer`` holds up to ``size`` previous values.  Frames are summed left to
-    right, the order a row-frame window uses, so batch and stream agree
-    to the bit.  Returns (indices into ``values``, k, n, avg).
-    """
-    m = len(values)
-    ks = k0 + 1 + np.arange(m)
-    emit = np.flatnonzero(ks % every == 0)
-    if emit.size == 0:
-        return emit, ks[emit], ks[emit], np.empty(0)
-    padded = np.concatenate([np.zeros(size - 1), buffer, values])
-    frames = sliding_window_view(padded, size)[len(buffer) + emit]
-    sums = np.cumsum(frames, axis=1)[:, -1]
-    n = np.minimum(ks[emit], size)
-    return emit, ks[emit], n, sums / n
-
-
-def _rolling_updater(size: int, every: int):
-    def update(key, batches, state):
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        pdf = pdf.sort_values(["timestamp", "partition", "offset"], kind="mergesort")
-        if state.exists:
-            buf, k0, _ = state.get
-            buffer = np.asarray(buf if buf is not None else [], dtype=float)
-        else:
-            buffer, k0 = np.empty(0), 0
-        values = pdf["value"].to_numpy(dtype=float)
-        idx, ks, n, avg = rolling_frames(buffer, values, k0, size, every)
-        k_total = k0 + len(values)
-        tail = np.concatenate([buffer, values])[-size:]
-        state.update((tail.tolist(), int(k_total), int(k_total % every)))
-        if idx.size:
-            picked = pdf.iloc[idx]
-            # Arrow turns pandas NaN into null, so NaN travels as a flag.
-            yield pd.DataFrame({"topic": key[0], "partition": picked["partition"].to_numpy(),
-                                "offset": picked["offset"].to_numpy(), "k": ks, "n": n, "avg": avg,
-                                "avg_is_nan": np.isnan(avg)})
-    return update
-
-
-def rolling_mean_stream(records: DataFrame, size: int = rolling.FRAME_ROWS,
-                        every: int = rolling.EMIT_EVERY) -> DataFrame:
-    """Rolling light means over an endless stream of per-series records.
-
-    Each topic's state holds its last ``size`` valid values, its reading count
-    and the count since the last emission; it lives in the checkpoint, has no
-    time-out, and carries across micro-batches and restarts.  A micro-batch
-    bounds the rows one group sees at a time.
-    """
-    ship_package(records.sparkSession)
-    values = topic_values_stream(records).where(
-        single_source_topic(F.col("topic"), rolling.LIGHT_SUFFIX))
-    means = values.groupBy("topic").applyInPandasWithState(
-        _rolling_updater(size, every), ROLLING_OUTPUT, ROLLING_STATE, "append",
-        GroupStateTimeout.NoTimeout)
-    return means.select("topic", "partition", "offset", "k", "n",
-                        F.when(F.col("avg_is_nan"), F.lit(float("nan"))).otherwise(F.col("avg")).alias("avg"))
-
-
-def control_stream(records: DataFrame) -> DataFrame:
-    """The control job's routed messages as a stream."""
-    return encode.merge_outputs(encode.encode_rolling_messages(rolling_mean_stream(records)),
-                                encode.encode_command_messages(threshold_command_stream(records)))

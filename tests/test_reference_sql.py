@@ -59,7 +59,7 @@ CASES = {
     "csv_log_export": (catalog.csv_log_export, sql.CSV_LOG_EXPORT_SQL),
     "csv_log_replay": (catalog.csv_log_replay, sql.CSV_LOG_REPLAY_SQL),
     "quarantine_stream": (catalog.quarantine_stream, sql.REJECTED_RECORDS_SQL),
-    "dedupe_feed_stream": (catalog.dedupe_feed, sql.DEDUPE_FEED_SQL),
+    "dedupe_feed_stream": (catalog.dedupe_feed_stream, sql.DEDUPE_FEED_SQL),
     "read_topics": (catalog.read_topics, sql.READ_TOPICS_SQL),
     "parse_topic_values": (catalog.parse_topic_values, sql.PARSE_TOPIC_VALUES_SQL),
     "threshold_command": (catalog.threshold_command, sql.THRESHOLD_COMMAND_SQL),

@@ -57,3 +57,10 @@ def test_jobs_that_stopped_halfway_start_again(spark, tmp_path, monkeypatch):
 
 def test_analytics_job_takes_an_empty_feed(spark, tmp_path):
     assert analytics.run_analytics_job(spark, helpers.records(spark, []), str(tmp_path / "none")).isEmpty()
+
+
+def test_analytics_job_refuses_other_records_in_a_finished_folder(spark, tmp_path):
+    feed = helpers.records(spark, [(f"{CO2},{i},600", 0, i, i) for i in range(5)])
+    analytics.run_analytics_job(spark, feed.where("offset < 4"), str(tmp_path / "job"))
+    with pytest.raises(ValueError, match="other records"):
+        analytics.run_analytics_job(spark, feed, str(tmp_path / "job"))

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from telemetra.plans import catalog, history
+from telemetra.sinks import tables
 from telemetra.sources.tables import BROKER_RECORD_SCHEMA
 from telemetra.streaming import jobs, operators as ops
 
@@ -39,11 +40,10 @@ def test_control_stream_equals_batch_across_restarts(spark, tmp_path):
     work = str(tmp_path / "control")
 
     def start(stream):
-        for q in jobs.start_control_job(stream, work, available_now=True).values():
-            jobs.drain(q)
+        jobs.drain(jobs.start_control_job(stream, work, available_now=True))
 
     folder = _runs(spark, tmp_path, "control", "topic_feed", start)
-    got = collections.Counter(map(tuple, spark.read.parquet(f"{work}/out").select("topic", "payload").collect()))
+    got = collections.Counter(map(tuple, tables.read_runs(spark, work, "output").select("topic", "value").collect()))
     want = collections.Counter(map(tuple, catalog.encode_control_messages(spark, folder).collect()))
     assert got == want
 

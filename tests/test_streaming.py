@@ -2,7 +2,11 @@
 
 import os
 
+import numpy as np
+import pandas as pd
 
+from telemetra.plans import analytics
+from telemetra.sinks import tables
 from telemetra.sources.tables import BROKER_RECORD_SCHEMA
 from telemetra.streaming import jobs, operators as ops
 import helpers
@@ -64,12 +68,12 @@ def test_rolling_mean_state_survives_restarts(spark, tmp_path):
     rows += [("sensors-b-BH1750-illumination", str(i), 1, i, base + 1000 * i + 1) for i in range(7)]
     rows.append(rows[2])  # a record landed twice
     feed = FeedFolder(spark, str(tmp_path))
-    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    work = str(tmp_path / "control")
     cuts = [0, 3, 4, 11, 12, 30, len(rows)]
     for lo, hi in zip(cuts, cuts[1:]):
         feed.add(helpers.topic_records(spark, rows[lo:hi]))
-        _run(ops.rolling_mean_stream(feed.stream()), out, ckpt)
-    got = sorted((r.topic.split("-")[1], r.k, r.n, r.avg) for r in spark.read.parquet(out).collect())
+        jobs.drain(jobs.start_control_job(feed.stream(), work, available_now=True))
+    got = sorted((r.topic.split("-")[1], r.k, r.n, r.avg) for r in tables.read_runs(spark, work, "means").collect())
     a = [g for g in got if g[0] == "a"]
     assert len(a) == 12
     assert a[0][1:] == (2, 2, 1.5) and a[9][1:] == (20, 20, 10.5) and a[11][1:] == (24, 20, 14.5)
@@ -116,8 +120,43 @@ def test_a_topic_that_lags_by_hours_loses_no_record(spark, tmp_path):
     assert got == [(f"sensors-{s}-SCD41-co2", i) for s in "ab" for i in range(4)]
 
 
-def test_console_mirror_prints_every_message(capsys):
-    from pyspark.sql import Row
-    from telemetra.sinks.broker import _print_lines
-    _print_lines(Row(topic=f"mirror-{i}", payload="1.00") for i in range(50))
-    assert capsys.readouterr().out.splitlines() == [f"mirror-{i},1.00" for i in range(50)]
+def test_a_repeated_record_is_dropped_within_an_hour_of_its_partition(spark, tmp_path):
+    feed, minute = FeedFolder(spark, str(tmp_path)), 60_000
+    row = lambda partition, offset, minutes: (f"record {partition}/{offset}", partition, offset, minutes * minute)
+    runs = [[row(0, 5, 100), row(0, 3, 98), row(0, 4, 99), row(0, 4, 99)],
+            [row(0, 4, 99), row(1, 4, 1), row(0, 9, 150), row(1, 4, 1)],  # partition 1 lags by hours
+            [row(0, 3, 98), row(1, 5, 2), row(0, 12, 170), row(1, 4, 1), row(0, 9, 150)],
+            [row(0, 9, 150), row(0, 8, 149), row(0, 12, 170)]]
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for rows in runs:
+        feed.add(helpers.records(spark, rows))
+        _run(ops.dedupe_stream(feed.stream()), out, ckpt)
+    got = spark.read.parquet(out)
+    assert got.columns == BROKER_RECORD_SCHEMA.names
+    assert sorted(map(tuple, got.collect())) == sorted(
+        map(tuple, helpers.records(spark, {r for rows in runs for r in rows}).collect()))
+
+
+def test_seen_offsets_stay_few_ranges():
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    state, pick, hour = State(), np.random.default_rng(1), 3_600_000_000
+    for batch in range(40):
+        offsets = pick.permutation(np.arange(batch * 1000, batch * 1000 + 1000))
+        offsets = offsets[offsets % 500 != 7]  # a few offsets are missing
+        rows = pd.DataFrame({"offset": offsets, "timestamp": offsets * hour // 1000})
+        fresh = pd.concat(ops._drop_seen(("t", 0), iter([rows[:600], rows[300:]]), state))
+        assert sorted(fresh["offset"]) == sorted(offsets)
+        assert len(state.get[0]) <= 4
+
+
+def test_every_message_is_on_standard_output(spark, tmp_path, capfd):
+    lines = [(f"sensors-ä{i}-SCD41-co2,{1000 * i},{i}", 0, i, i) for i in range(300)]
+    messages = analytics.run_analytics_job(spark, helpers.records(spark, lines), str(tmp_path / "job"), console=True)
+    printed = [line for line in capfd.readouterr().out.splitlines() if line]
+    assert sorted(printed) == sorted(f"{topic},{payload}" for topic, payload in messages.collect())
+    assert len(printed) == 300 * (10 * 3 + 2)

@@ -68,23 +68,26 @@ def read_conversations(formatted: DataFrame) -> DataFrame:
 
     ``learned`` has the restored texts under the loss mask, in order.
     """
-    def turns(block: Column) -> Column:
-        parts = F.split(block, re.escape(TEXT), -1)
-        role = restored(F.substring(parts[0], len(START) + 1, 2**31 - 1))
-        return F.transform(F.split(parts[1], re.escape(NEXT), -1),
-                           lambda text: F.struct(role.alias("role"), restored(text).alias("text")))
+    def block(text: Column) -> Column:
+        parts = F.split(text, re.escape(TEXT), -1)
+        return F.struct(restored(F.substring(parts[0], len(START) + 1, 2**31 - 1)).alias("role"),
+                        F.split(parts[1], re.escape(NEXT), -1).alias("texts"))
 
-    blocks = F.split("formatted", re.escape(END), -1)
-    start = F.struct(F.lit(1).alias("at"), F.lit("").alias("text"))
+    def turns(block: Column) -> Column:
+        return F.transform(block["texts"], lambda text: F.struct(block["role"].alias("role"), restored(text).alias("text")))
 
-    def under_mask(seen: Column, run: Column) -> Column:
-        text = F.substring(F.col("formatted"), seen["at"] + run["skip"], run["keep"])
-        return F.struct((seen["at"] + run["skip"] + run["keep"]).alias("at"),
-                        F.concat(seen["text"], restored(text)).alias("text"))
+    def under_mask(turn: Column, i: Column) -> Column:
+        """Each turn is a piece between separators, and so are the runs of the mask: positions count from there."""
+        piece, run = turn["pieces"], turn["loss_mask"]
+        separator = F.when(i == 0, 0).when(F.startswith(piece, F.lit(START)), len(END)).otherwise(len(NEXT))
+        return restored(F.substring(piece, run["skip"] - separator + 1, run["keep"]))
 
+    blocks = F.split("formatted", re.escape(END), -1)
+    pieces = F.split("formatted", f"{re.escape(END)}|{re.escape(NEXT)}", -1)
+    zipped = F.arrays_zip(F.slice(pieces, F.lit(1), F.size("loss_mask")).alias("pieces"), "loss_mask")
     return formatted.select(
-        "conv_id", F.flatten(F.transform(F.slice(blocks, F.lit(1), F.size(blocks) - 1), turns)).alias("turns"),
-        F.aggregate("loss_mask", start, under_mask)["text"].alias("learned"), "formatted")
+        "conv_id", F.flatten(F.transform(F.transform(F.slice(blocks, F.lit(1), F.size(blocks) - 1), block), turns))
+        .alias("turns"), F.array_join(F.transform(zipped, under_mask), "").alias("learned"), "formatted")
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Find credentials in texts: a loose pattern proposes, a random forest removes false positives.
 
-Every value assigned to a credential's name is a candidate, and so is every run of
-at least eight characters that could be a key and holds a digit; single dots
+Every value assigned to a credential's name is a candidate, and so are bodies of private keys,
+passwords in addresses, bearer tokens and every run of at least eight characters that could be a key and holds a digit; single dots
 do not end a run, so a dotted token is one candidate.  The forest judges its length, how often the kind of character changes,
 how much of it known words cover, whether it is part of a path, and the words beside
 it.  It learns from labelled findings; ``label_by_format`` labels those candidates
@@ -16,7 +16,7 @@ import operator
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from telemetra.session import saved
@@ -29,7 +29,12 @@ _ASSIGNED_VALUE = (
     r"""(?:[^\s"'.,;:)\]}>]|(?<=\w)["'](?=\w)|[.,;:)\]}>]++(?![\s"']|$))++)""")
 _KEY_RUN = (r"(?<![A-Za-z0-9+/_-]\.{0,2})(?=[A-Za-z+/_-]*+(?:\.{1,2}+[A-Za-z+/_-]++)*+\.{0,2}+[0-9])"
             r"(?=[A-Za-z0-9+/_.-]{7}[A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++(?:\.{1,2}+[A-Za-z0-9+/_-]++)*+")
-CANDIDATE = f"{_ASSIGNED_VALUE}|{_KEY_RUN}"
+#: The body of a private key, the password in an address, and the token of an authorization header.
+_PLACED = (r"(?<=PRIVATE KEY-----)[A-Za-z0-9+/=\s]++(?=-----END)|(?<=://[^\s:/@]{0,64}:)[^\s:/@]++(?=@)"
+           r"|(?<=(?i:bearer)[ ])[A-Za-z0-9._~+/=-]{20,}+")
+CANDIDATE = f"{_PLACED}|{_ASSIGNED_VALUE}|{_KEY_RUN}"
+#: What stands before such values.
+PLACE = r"PRIVATE KEY-----$|://[^\s:/@]*:$|(?i)bearer $"
 #: Formats that providers document for the keys they issue.
 ISSUED = (r"(^|\.)((AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}"
           r"|AIza[A-Za-z0-9_-]{35}|eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+)($|\.)")
@@ -51,21 +56,22 @@ FEATURES = ["length", "digits", "upper", "changes", "distinct", "longest_word",
 
 def find_candidates(documents: DataFrame) -> DataFrame:
     """All candidates: ``doc_id, text_key, number`` (from 0 in its text), ``start, value, before, after``."""
-    found = documents.where(F.col("text").rlike(CANDIDATE)).select(
-        F.col("doc_id"), F.xxhash64("text").alias("text_key"),
-        F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("values"),
-        F.split("text", CANDIDATE, -1).alias("between")).dropDuplicates(_KEY)
-    sides = F.transform("between", lambda part: F.struct(
+    sides = F.transform(F.split("text", CANDIDATE, -1), lambda part: F.struct(
         F.length(part).alias("length"), F.substring(part, 1, BESIDE).alias("first"),
         F.substring(part, -BESIDE, BESIDE).alias("last")))
-    found = found.select(*_KEY, "values", sides.alias("between"))
-    place = F.aggregate(F.slice("between", F.lit(1), F.col("number") + 1), F.lit(0), lambda n, b: n + b["length"])
-    place += F.aggregate(F.slice("values", F.lit(1), F.col("number")), F.lit(0), lambda n, v: n + F.length(v))
-    earlier = F.coalesce(F.get("values", F.col("number") - 1), F.lit(""))
-    before = F.substring(F.concat(earlier, F.get("between", F.col("number"))["last"]), -BESIDE, BESIDE)
-    return found.select("*", F.posexplode("values").alias("number", "value")).select(
-        *_KEY, "number", place.alias("start"), "value", before.alias("before"),
-        F.get("between", F.col("number") + 1)["first"].alias("after"))
+    found = documents.where(F.col("text").rlike(CANDIDATE)).select(
+        F.col("doc_id"), F.xxhash64("text").alias("text_key"),
+        F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("value"), sides.alias("left")).dropDuplicates(_KEY)
+    # One small row for each candidate, as a text may hold very many.
+    each = (found.withColumn("right", F.expr("slice(left, 2, size(value))"))
+            .withColumn("left", F.expr("slice(left, 1, size(value))"))
+            .select(*_KEY, F.posexplode(F.arrays_zip("value", "left", "right")).alias("number", "c"))
+            .select(*_KEY, "number", "c.*"))
+    in_text = Window.partitionBy(*_KEY).orderBy("number")
+    up_to = F.sum(F.col("left.length") + F.length("value")).over(in_text)
+    before = F.concat(F.coalesce(F.lag("value").over(in_text), F.lit("")), "left.last")
+    return each.select(*_KEY, "number", (up_to - F.length("value")).cast("int").alias("start"), "value",
+                       F.substring(before, -BESIDE, BESIDE).alias("before"), F.col("right.first").alias("after"))
 
 
 def _share(pattern: str) -> Column:
@@ -99,10 +105,15 @@ def describe(candidates: DataFrame) -> DataFrame:
         "other_words": F.size(words)}).drop("covered")
 
 
+def placed() -> Column:
+    """Whether a candidate stands where only a credential can stand."""
+    return F.col("before").rlike(PLACE) & (F.col("after").rlike("^(@|-----END)") | (F.length("value") >= 20))
+
+
 def label_by_format(candidates: DataFrame) -> DataFrame:
     """Label candidates that need no judgement, as ``label``, and drop the others.
 
-    Keys in an issued format, long mixed values assigned to a credential's name and
+    Keys in an issued format or place, long mixed values assigned to a credential's name and
     passwords are secrets (1).  Numbers, parts of paths and addresses, single words after a colon,
     and values without any credential word nearby that are short or mostly letters are not (0).
     """
@@ -110,7 +121,7 @@ def label_by_format(candidates: DataFrame) -> DataFrame:
     mixed = (F.length("value") >= 8) & F.col("value").rlike("[A-Za-z]") & F.col("value").rlike("[0-9]")
     word = F.col("before").rlike(r":\s+$") & F.col("value").rlike(r"^\p{L}+$")
     password = F.col("before").rlike(PASSWORD)
-    secret = F.col("value").rlike(ISSUED) | (
+    secret = F.col("value").rlike(ISSUED) | placed() | (
         F.col("before").rlike(ASSIGNED) & ~filler & (mixed | (password & ~word)))
     plain = ~F.col("before").rlike(CREDENTIAL_WORD) & ((F.length("value") < 16) | (_share("[0-9]") < 0.1))
     harmless = ~password & (F.col("value").rlike("^[0-9_/+.-]+$") | F.col("before").rlike(r"[/.@]$") | word | plain)
@@ -156,7 +167,10 @@ def scan_secrets(documents: DataFrame, labelled: DataFrame | None = None) -> Dat
     """
     candidates = saved(describe(saved(find_candidates(documents))))
     known = label_by_format(candidates) if labelled is None else describe(labelled)
-    return judge(candidates, known).withColumn("secret", F.col("score") >= 0.5).drop(*FEATURES)
+    judged = judge(candidates, known)
+    if labelled is None:  # such places leave nothing to judge, and may be too rare to learn
+        judged = judged.withColumn("score", F.when(placed(), 1.0).otherwise(F.col("score")))
+    return judged.withColumn("secret", F.col("score") >= 0.5).drop(*FEATURES)
 
 
 def redact_secrets(documents: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
@@ -164,18 +178,20 @@ def redact_secrets(documents: DataFrame, labelled: DataFrame | None = None) -> D
 
     All rows and columns are kept.  Only documents with candidates are shuffled.
     """
-    secrets = (scan_secrets(documents, labelled).where("secret").groupBy(*_KEY)
-               .agg(F.collect_set("number").alias("secret_numbers")))
+    judged = (scan_secrets(documents, labelled).groupBy(*_KEY)
+              .agg(F.sort_array(F.collect_list(F.struct("number", "secret"))).alias("judged"),
+                   F.bool_or("secret").alias("any")).where("any"))
     listed = [F.col(f"d.`{c}`") for c in documents.columns]
     has = F.coalesce(F.col("text").rlike(CANDIDATE), F.lit(False))
     same = functools.reduce(operator.and_, [
         F.col("d.doc_id").eqNullSafe(F.col("s.doc_id")), F.xxhash64("d.text") == F.col("s.text_key")])
-    held = documents.where(has).alias("d").join(secrets.alias("s"), same, "left")
+    held = documents.where(has).alias("d").join(judged.alias("s"), same, "left")
     values = F.regexp_extract_all("d.text", F.lit(CANDIDATE), F.lit(0))
-    pieces = F.transform(F.split("d.text", CANDIDATE, -1), lambda part, i: F.concat(
-        F.when(i == 0, "").when(F.array_contains("secret_numbers", i - 1), REPLACEMENT).otherwise(
-            F.get(values, i - 1)), part))
-    text = F.when(F.col("secret_numbers").isNull(), F.col("d.text")).otherwise(F.array_join(pieces, ""))
+    # The candidate before each part; zipped, so that both lists are made once for a text.
+    parts = F.arrays_zip(F.concat(F.array(F.lit("")), values), F.split("d.text", CANDIDATE, -1))
+    pieces = F.transform(parts, lambda part, i: F.concat(
+        F.when((i > 0) & F.get(F.col("s.judged"), i - 1)["secret"], REPLACEMENT).otherwise(part["0"]), part["1"]))
+    text = F.when(F.col("s.judged").isNull(), F.col("d.text")).otherwise(F.array_join(pieces, ""))
     held = held.select(*[text.alias(c) if c == "text" else x for c, x in zip(documents.columns, listed)])
     if "n_chars" in documents.columns:
         held = held.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))

@@ -1,4 +1,5 @@
 import hashlib
+import time
 
 from telemetra.llm.chat import CONTROL, conversation_digests, format_conversations, read_conversations
 
@@ -36,5 +37,17 @@ def test_adjacent_turns_of_a_role_share_a_block(spark):
         ("user", "a"), ("user", "<s>"), ("assistant", "c")]
 
 
+def test_very_long_conversations(spark):
+    rows = spark.range(100_000).selectExpr(
+        "id % 2 AS conv_id", "id AS turn", "IF(id % 2 = 0 AND id % 4 = 0, 'user', 'assistant') AS role",
+        "concat('<s> turn ', id) AS text")
+    start = time.monotonic()
+    got = {r.conv_id: r for r in conversation_digests(rows).collect()}
+    assert time.monotonic() - start < 60
+    for conv, r in got.items():
+        learned = "".join(f"<s> turn {i}" for i in range(conv, 100_000, 2) if conv or i % 4)
+        assert (r.n_turns, r.loss_sha256) == (50_000, hashlib.sha256(learned.encode()).hexdigest())
+
+
 def test_no_conversations(spark):
     assert conversation_digests(table(spark, [])).count() == 0

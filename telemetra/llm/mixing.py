@@ -3,10 +3,9 @@
 Every document joins its source's queue in a shuffled order.  Its virtual finish
 time is the number of words queued up to its end, divided by the source's target.
 Serving all queues in order of finish time until the total budget is spent
-serves every source up to time 1, which is exactly its target.  So the global
-order never has to be built to know what is served: a source's queue is cut
-where its running word count meets the target, and only the few documents in
-the slice of the queue that holds the cut are sorted.
+serves every source up to time 1, which is exactly its target.  So a source's queue is cut
+where its running word count meets the target, and to know what is served only the few documents in
+the slice of the queue that holds the cut are sorted.  The mix itself is range-sorted by finish time.
 """
 
 from __future__ import annotations
@@ -116,23 +115,32 @@ def plan_mix(documents: DataFrame, weights: Sequence[float], budget: float = 1.5
 
 def mix_documents(documents: DataFrame, weights: Sequence[float], budget: float = 1.5, repeats: float = 2,
                   seed: int = 0) -> DataFrame:
-    """The documents of the mix, all columns kept and each as often as it is taken.
+    """The documents of the mix in the order in which they are served, all columns kept and each as often as it is taken.
+
+    So every stretch of the result holds the sources in the shares of their targets, and copies of a document lie
+    apart.  A document's finish time takes the words queued before it from its place, as the queue is shuffled evenly.
+    What is taken is counted exactly, as in ``plan_mix``, whose other rules hold too.
 
     The text of a document at a cut ends after its last taken word, and
     ``n_chars``, if there is one, follows it.  Documents without words stay once.
-    Other rules are those of ``plan_mix``.
     """
     queued = saved(_with_place(documents.select("doc_id", "source", "text"), seed).drop("text"))
     cuts = _cuts(queued, weights, budget, repeats)
-    columns = [F.col(f"d.`{c}`") for c in documents.columns if c not in ("text", "n_chars")]
-    mixed = _with_cuts(_with_place(documents, seed), cuts).withColumn("_taken", _taken())
+    # The documents' own columns stay in one, so their names cannot clash with those used here.
+    packed = documents.select("doc_id", "source", "text", F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("doc"))
+    mixed = _with_cuts(_with_place(packed, seed), cuts).withColumn("_taken", _taken())
     copies = F.expr("IF(_size = 0, 1, CAST(ceil(_taken / _size) AS INT))")
+    mixed = mixed.where(copies > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
+    queued_before = F.col("_copy") - 1 + F.col("_place") / 2.0**64 + 0.5
+    finish = F.coalesce(F.try_divide(queued_before * F.col("source_size"), F.col("target")), F.lit(0.0))
+
     words = F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
     left = F.col("_taken") - (F.col("_copy") - 1) * F.col("_size")
     text = F.when(left >= F.col("_size"), F.col("text")).otherwise(
         F.array_join(F.slice(words, F.lit(1), left.cast("int")), ""))
-    mixed = mixed.where(copies > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
-    mixed = mixed.select(*columns, text.alias("text"))
+    served = (mixed.select(finish.alias("finish"), text.alias("text"), F.col("doc").dropFields("text").alias("doc"))
+              .orderBy("finish"))
+    changed = {"text": F.col("text")}
     if "n_chars" in documents.columns:
-        mixed = mixed.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    return mixed.select(*[F.col(f"`{c}`") for c in documents.columns])
+        changed["n_chars"] = F.length("text").cast(documents.schema["n_chars"].dataType)
+    return served.select(*[changed.get(c, F.col(f"doc.`{c}`")).alias(c) for c in documents.columns])

@@ -61,6 +61,15 @@ def test_documents_repeat_and_the_last_is_cut(spark):
     assert 50 in words
 
 
+def test_sources_are_interleaved_by_their_targets(spark):
+    rows = [(i, "aab"[i % 3], "word " * 10, i, i, "kept") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string, whole long, _size long, doc string")
+    mixed = mix_documents(docs, (1, 3)).collect()
+    assert all((r.whole, r._size, r.doc) == (r.doc_id, r.doc_id, "kept") for r in mixed)
+    shares = [sum(r.source == "b" for r in mixed[at:at + 450]) / 450 for at in range(0, 4500, 450)]
+    assert len(mixed) == 4500 and all(abs(share - 2000 / 4500) < 0.1 for share in shares)
+
+
 def test_empty_and_wordless_tables(spark):
     assert plan_mix(table(spark, []), (1,)).count() == 0
     assert [r.taken for r in plan_mix(table(spark, [(1, "a", " ", None, 1)]), (1,)).collect()] == [0]

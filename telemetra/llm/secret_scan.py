@@ -30,8 +30,9 @@ _ASSIGNED_VALUE = (
 _KEY_RUN = (r"(?<![A-Za-z0-9+/_-]\.{0,2})(?=[A-Za-z+/_-]*+(?:\.{1,2}+[A-Za-z+/_-]++)*+\.{0,2}+[0-9])"
             r"(?=[A-Za-z0-9+/_.-]{7}[A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++(?:\.{1,2}+[A-Za-z0-9+/_-]++)*+")
 #: The body of a private key, the password in an address, and the token of an authorization header.
-_PLACED = (r"(?<=PRIVATE KEY-----)[A-Za-z0-9+/=\s]++(?=-----END)|(?<=://[^\s:/@]{0,64}:)[^\s:/@]++(?=@)"
-           r"|(?<=(?i:bearer)[ ])[A-Za-z0-9._~+/=-]{20,}+")
+#: The last character before each is tested first, as looking further back at every position is slow.
+_PLACED = (r"(?<=-)(?<=PRIVATE KEY-----)[A-Za-z0-9+/=\s]++(?=-----END)"
+           r"|(?<=:)(?<=://[^\s:/@]{0,64}:)[^\s:/@]++(?=@)|(?<=[ ])(?<=(?i:bearer)[ ])[A-Za-z0-9._~+/=-]{20,}+")
 CANDIDATE = f"{_PLACED}|{_ASSIGNED_VALUE}|{_KEY_RUN}"
 #: What stands before such values.
 PLACE = r"PRIVATE KEY-----$|://[^\s:/@]*:$|(?i)bearer $"

@@ -2,6 +2,7 @@ import collections
 import os
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from telemetra.operators import validate
 from telemetra.sources import broker
@@ -120,3 +121,15 @@ def test_feed_reports_keep_to_the_subscribed_topic(spark, tmp_path):
     assert [r.n for r in catalog.rejection_summary(spark, str(tmp_path)).collect()] == [1]
     got = catalog.arrival_rate(spark, str(tmp_path)).first()
     assert (got.records, got.accepted, got.rejected) == (4, 1, 3)
+
+
+def test_plain_lines_are_read_like_carefully_checked_ones(spark):
+    texts = [line for line, _ in CASES if isinstance(line, str)]
+    df = spark.createDataFrame([(i, line, "\t" + line) for i, line in enumerate(texts)], "i int, line string, padded string")
+    plain = {r.line for r in df.where(F.col("line").rlike(validate.PLAIN_LINE)).collect()}
+    assert texts[0] in plain and "sensors-a-SCD41-co2,1,1.5f" not in plain and "sensors-a-SCD41,x,y" not in plain
+    # A leading tab is stripped, but keeps a line from being taken as it stands.
+    assert df.where(F.col("padded").rlike(validate.PLAIN_LINE)).count() == 0
+    results = [[tuple(map(str, r)) for r in validate.with_outcome(df, line).orderBy("i")
+                .select("i", "outcome", "topic", "ts_ms", "value").collect()] for line in ("line", "padded")]
+    assert results[0] == results[1]

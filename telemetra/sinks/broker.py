@@ -11,10 +11,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telemetra.session import ship_package
+from telemetra.session import as_table, ship_package
 
 
 def write_records(records: DataFrame, servers: str | None = None, topic: str | None = None,
@@ -54,16 +55,19 @@ def write_routed(messages: DataFrame, servers: str | None = None, path: str | No
 def mirror_to_console(messages: DataFrame) -> None:
     """Print every message as a ``topic,payload`` line on the standard output of the process that runs the job.
 
-    Executors send what they print to their own logs, so the lines are handed over: the driver holds those of one
-    partition at a time, and they come joined into blocks, not row by row.
+    Executors send what they print to their own logs, so the lines are handed over.  All executors join them into
+    packed blocks first; the driver then only unpacks and prints, and holds the blocks of two partitions at a time.
     """
     ship_package(messages.sparkSession)
     lines = messages.select(F.concat("topic", F.lit(","), "payload").alias("line"))
-    for block in lines.mapInArrow(_join_lines, "lines string").toLocalIterator():
-        print(block.lines, flush=True)
+    blocks = as_table(lines.mapInArrow(_pack_lines, "packed binary, size long"))
+    for block in blocks.toLocalIterator(prefetchPartitions=True):
+        print(pa.decompress(block.packed, block.size, "zstd", asbytes=True).decode(), flush=True)
 
 
-def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if batch.num_rows:
-            yield pa.RecordBatch.from_pydict({"lines": ["\n".join(batch.column("line").to_pylist())]})
+            together = pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch.column("line"))
+            text = pc.binary_join(together, "\n")[0].as_buffer()
+            yield pa.RecordBatch.from_pydict({"packed": [pa.compress(text, "zstd", asbytes=True)], "size": [text.size]})

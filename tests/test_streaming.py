@@ -4,8 +4,10 @@ import os
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
 from telemetra.plans import analytics
+from telemetra.sinks import broker as broker_sink
 from telemetra.sinks import tables
 from telemetra.sources.tables import BROKER_RECORD_SCHEMA
 from telemetra.streaming import jobs, operators as ops
@@ -160,3 +162,12 @@ def test_every_message_is_on_standard_output(spark, tmp_path, capfd):
     printed = [line for line in capfd.readouterr().out.splitlines() if line]
     assert sorted(printed) == sorted(f"{topic},{payload}" for topic, payload in messages.collect())
     assert len(printed) == 300 * (10 * 3 + 2)
+
+
+def test_console_gets_every_message_from_packed_blocks(spark, capsys):
+    rows = [(f"sensors-o-analytics-é{i % 7}", f"{i % 100}.00") for i in range(30_000)]
+    broker_sink.mirror_to_console(spark.createDataFrame(rows, "topic string, payload string").repartition(3))
+    assert sorted(capsys.readouterr().out.splitlines()) == sorted(map(",".join, rows))
+    lines = pa.array([",".join(row) for row in rows])
+    (block,) = broker_sink._pack_lines([pa.RecordBatch.from_arrays([lines], ["line"])])
+    assert block.num_rows == 1 and block.nbytes < lines.nbytes / 5

@@ -4,7 +4,10 @@ import os
 
 import pytest
 
-from telemetra.plans import catalog
+from telemetra.plans import analytics, catalog
+from telemetra.plans.feed import feed_lines, feed_readings
+from telemetra.sources.tables import stream_table
+from telemetra.streaming import operators
 
 BATCH_REPORTS = [
     "read_multiplexed", "read_topics", "parse_readings", "classify_lines", "rejection_summary", "arrival_rate",
@@ -34,3 +37,15 @@ def test_report_plan(spark, data_dir, name):
     # The late-reading watermark scans the daily maxima, one small row per day,
     # in order; nothing else may gather into one task.
     assert single == (1 if name == "late_readings" else 0), plan
+
+
+# Reports and jobs that count each reading in ten sliding windows.
+WINDOWED = {
+    "sliding_stats_by_series": catalog.sliding_stats_by_series,
+}
+
+
+@pytest.mark.parametrize("name", WINDOWED)
+def test_readings_are_gathered_by_series_and_hour_before_windows(spark, data_dir, name):
+    plan = WINDOWED[name](spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().analyzed().toString()
+    assert "RepartitionByExpression" in plan.partition("Expand")[2], plan

@@ -1,5 +1,6 @@
 import math
-
+import random
+import statistics
 
 from telemetra.operators import windows
 import helpers
@@ -72,3 +73,13 @@ def test_aligned_readings(spark):
                                   ("sensors-a-BH1750-illumination", 3, 20), ("sensors-a-X-y", 4, 1)])
     r = windows.aligned_readings(df).first()
     assert (r.co2, r.illumination, r.temperature) == (500.0, 20.0, None)
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_readings_are_gathered_before_windows_multiply_them(spark):
+    df = helpers.readings(spark, [("s", 0, 1.0)])
+    for stats in (windows.sliding_stats(df), windows.sliding_stats_by_series(df)):
+        assert "hashpartitioning" in _plan(stats).partition("Expand")[2]  # below it in the tree, so done before

@@ -42,6 +42,7 @@ def test_report_plan(spark, data_dir, name):
 # Reports and jobs that count each reading in ten sliding windows.
 WINDOWED = {
     "sliding_stats_by_series": catalog.sliding_stats_by_series,
+    "analytics_job": lambda s, d: analytics.messages_from_readings(feed_readings(s, d)),
 }
 
 

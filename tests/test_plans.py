@@ -46,6 +46,7 @@ WINDOWED = {
     "sliding_stats": catalog.sliding_stats,
     "sliding_stats_long": catalog.sliding_stats_long,
     "encode_stats_messages": catalog.encode_stats_messages,
+    "write_multiplexed": lambda s, d: analytics.analytics_messages(feed_lines(s, d)),
 }
 
 

@@ -48,6 +48,7 @@ WINDOWED = {
     "encode_stats_messages": catalog.encode_stats_messages,
     "write_multiplexed": lambda s, d: analytics.analytics_messages(feed_lines(s, d)),
     "sliding_stats_stream": lambda s, d: operators.sliding_stats_stream(stream_table(s, d, "sensor_feed")),
+    "analytics_job_stream": lambda s, d: operators.analytics_stream(stream_table(s, d, "sensor_feed")),
 }
 
 

@@ -83,3 +83,19 @@ def test_readings_are_gathered_before_windows_multiply_them(spark):
     df = helpers.readings(spark, [("s", 0, 1.0)])
     for stats in (windows.sliding_stats(df), windows.sliding_stats_by_series(df)):
         assert "hashpartitioning" in _plan(stats).partition("Expand")[2]  # below it in the tree, so done before
+
+
+def _readings_over_hours():
+    rng = random.Random(5)
+    return [(topic, rng.randrange(-4_000_000, 8_000_000), float(rng.randrange(100))) for topic in "ab" for _ in range(400)]
+
+
+def test_compare_methods_over_many_hours_in_one_shuffle(spark):
+    rows = _readings_over_hours()
+    df = windows.compare_methods(helpers.readings(spark, rows))
+    assert _plan(df).count("Exchange hashpartitioning") == 1
+    got = {(r.topic, round(r.bucket_end.timestamp() * 1000)): tuple(r)[4:] for r in df.collect()}
+    assert set(got) == {(topic, ts // 30_000 * 30_000 + 30_000) for topic, ts, _ in rows}
+    for (topic, end), found in got.items():
+        values = [v for t, ts, v in rows if t == topic and end - 300_000 <= ts < end]
+        assert found[:2] == (min(values), max(values)) and helpers.same_float(found[2], statistics.fmean(values))

@@ -99,3 +99,17 @@ def test_compare_methods_over_many_hours_in_one_shuffle(spark):
     for (topic, end), found in got.items():
         values = [v for t, ts, v in rows if t == topic and end - 300_000 <= ts < end]
         assert found[:2] == (min(values), max(values)) and helpers.same_float(found[2], statistics.fmean(values))
+
+
+def test_corrections_over_many_hours_in_one_shuffle(spark):
+    rows = _readings_over_hours()
+    reached = 5_000_000
+    df = windows.window_corrections(helpers.readings(spark, rows).selectExpr("*", f"{reached}L AS reached_ms"))
+    assert _plan(df).count("Exchange hashpartitioning") == 1
+    got = {(r.topic, round(r.window_end.timestamp() * 1000)): r for r in df.collect()}
+    ends = {(topic, ts // 30_000 * 30_000 + 30_000 * k) for topic, ts, _ in rows for k in range(1, 11)}
+    assert set(got) == {(topic, end) for topic, end in ends if end <= reached - 5000}
+    for (topic, end), r in got.items():
+        values = [v for t, ts, v in rows if t == topic and end - 300_000 <= ts < end]
+        assert (r.n, r.missed, r.live_avg, r.min, r.max) == (len(values), len(values), None, min(values), max(values))
+        assert helpers.same_float(r.avg, statistics.fmean(values))

@@ -22,8 +22,8 @@ ARCHIVE_SCHEMA = ("partition int, offset long, topic string, source_id string, s
 
 
 def archive_rows(records: DataFrame) -> DataFrame:
-    """One history row per accepted broker record, with dimensions and the UTC ``day``."""
-    return _to_archive(validate.parse_readings(broker.read_multiplexed(broker.dedupe_records(records))))
+    """A history row for every accepted line, with dimensions and the UTC ``day``; copies fall away on insertion."""
+    return _to_archive(validate.parse_readings(broker.read_multiplexed(records)))
 
 
 def _to_archive(readings: DataFrame) -> DataFrame:

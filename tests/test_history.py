@@ -85,3 +85,8 @@ def test_archive_starts_from_rejects_only(spark, tmp_path):
     assert history.read_archive(spark, table).count() == 0
     history.archive_increment(_feed(spark, [("sensors-a-SCD41-co2,1772000000000,1", 0, 3)]), table)
     assert [r.offset for r in history.read_archive(spark, table).collect()] == [3]
+
+
+def test_increments_are_not_shuffled_before_copies_fall_away(spark):
+    rows = history.archive_rows(_feed(spark, [("sensors-a-SCD41-co2,1772000000000,1", 0, 0)] * 2))
+    assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telemetra.functions.timecols import ms_to_timestamp
-from telemetra.functions.topics import with_topic_dimensions
+from telemetra.functions.topics import data_type_of, sensor_of, source_of, with_topic_dimensions
 
 
 def _registry(sources: DataFrame) -> DataFrame:
@@ -20,10 +20,15 @@ def _registry(sources: DataFrame) -> DataFrame:
 
 
 def enrich_readings(readings: DataFrame, sources: DataFrame) -> DataFrame:
-    """Readings with series dimensions, the board's room and building, and ``in_registry``."""
+    """Readings with series dimensions, the board's room and building, and ``in_registry``.
+
+    Sensor and data type follow from the topic, so they are added after the join and not shuffled for it.
+    """
     reg = _registry(sources).select("source_id", "room", "building", F.lit(True).alias("_known"))
-    return (with_topic_dimensions(readings).join(reg, "source_id", "left")
-            .select("partition", "offset", "topic", "source_id", "sensor", "data_type", "ts_ms", "value",
+    topic = F.col("topic")
+    return (readings.withColumn("source_id", source_of(topic)).join(reg, "source_id", "left")
+            .select("partition", "offset", "topic", "source_id", sensor_of(topic).alias("sensor"),
+                    data_type_of(topic).alias("data_type"), "ts_ms", "value",
                     "room", "building", F.coalesce(F.col("_known"), F.lit(False)).alias("in_registry")))
 
 

@@ -105,3 +105,13 @@ def test_a_ten_year_label_has_few_copies_and_meets_short_ones(spark):
     late = int(T0.timestamp() * 1000) + 3_000 * 86_400_000
     flags = spark.createDataFrame([("a", late, False)], "source_id string, ts_ms long, occupied boolean")
     assert labels.presence_rule_accuracy(flags, observed).first().fn == 1
+
+
+def test_join_with_the_registry_shuffles_no_derived_names(spark):
+    df = helpers.readings(spark, [("sensors-a-scd41-CO2", 0, 1.0), ("sensors-b-X-y-z", 0, 2.0)])
+    boards = spark.createDataFrame([("a", "r", "h", None, T0, None, None, None)], SOURCES_SCHEMA)
+    joined = registry.enrich_readings(df, boards)
+    below = joined._jdf.queryExecution().optimizedPlan().toString().partition("Join ")[2]
+    assert below and "upper(" not in below and "lower(" not in below
+    got = {(r.source_id, r.sensor, r.data_type, r.room, r.in_registry) for r in joined.collect()}
+    assert got == {("a", "SCD41", "co2", "r", True), ("b", "X", "y_z", None, False)}

@@ -3,6 +3,7 @@ import random
 import statistics
 
 from telemetra.operators import windows
+from telemetra.plans import catalog
 import helpers
 
 
@@ -113,3 +114,23 @@ def test_corrections_over_many_hours_in_one_shuffle(spark):
         values = [v for t, ts, v in rows if t == topic and end - 300_000 <= ts < end]
         assert (r.n, r.missed, r.live_avg, r.min, r.max) == (len(values), len(values), None, min(values), max(values))
         assert helpers.same_float(r.avg, statistics.fmean(values))
+
+
+def test_sliding_stats_shared_by_a_given_number_of_tasks(spark):
+    df = helpers.readings(spark, _readings_over_hours() + [("c", -1, float("nan"))])
+    for size, slide in (("5 minutes", "30 seconds"), ("50 seconds", "45 seconds")):  # the last slide divides no block
+        stats = windows.sliding_stats(df, size, slide, parts=13)
+        assert _plan(stats).count("Exchange hashpartitioning") == 1  # so no task holds more windows than its share
+        assert ", 13)" in _plan(stats)
+        got, want = ({tuple(r)[:3]: tuple(r)[3:] for r in x.collect()}
+                     for x in (stats, windows.sliding_stats(df, size, slide)))
+        assert stats.count() == len(got) and set(got) == set(want)
+        assert all(helpers.same_float(a, b) for key in got for a, b in zip(got[key], want[key]))
+
+
+def test_longer_feeds_are_shared_by_more_tasks(spark, tmp_path, monkeypatch):
+    lines = [(f"sensors-a-SCD41-co2,{i * 15_000},700", 0, i, i) for i in range(70)]
+    helpers.records(spark, lines).write.parquet(f"{tmp_path}/sensor_feed.parquet")
+    monkeypatch.setattr(catalog, "READINGS_PER_TASK", 10)
+    for query in (catalog.sliding_stats, catalog.sliding_stats_by_series):
+        assert ", 7)" in _plan(query(spark, str(tmp_path)))

@@ -132,5 +132,6 @@ def test_longer_feeds_are_shared_by_more_tasks(spark, tmp_path, monkeypatch):
     lines = [(f"sensors-a-SCD41-co2,{i * 15_000},700", 0, i, i) for i in range(70)]
     helpers.records(spark, lines).write.parquet(f"{tmp_path}/sensor_feed.parquet")
     monkeypatch.setattr(catalog, "READINGS_PER_TASK", 10)
-    for query in (catalog.sliding_stats, catalog.sliding_stats_long, catalog.sliding_stats_by_series):
+    for query in (catalog.sliding_stats, catalog.sliding_stats_long, catalog.encode_stats_messages,
+                  catalog.sliding_stats_by_series):
         assert ", 7)" in _plan(query(spark, str(tmp_path)))

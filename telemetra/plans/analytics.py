@@ -28,13 +28,13 @@ OUTPUT_TOPIC = "fvtt"
 
 def messages_from_readings(readings: DataFrame, owner: str = encode.DEFAULT_OWNER,
                            size: str = windows.WINDOW_SIZE, slide: str = windows.WINDOW_SLIDE,
-                           delay: str | None = None) -> DataFrame:
+                           delay: str | None = None, parts: int | None = None) -> DataFrame:
     """``topic, payload`` messages from accepted readings (``partition, offset, topic, ts_ms, value``).
 
     ``delay`` adds a watermark, for streaming input: windows are then emitted
-    once, when the watermark passes their end.
+    once, when the watermark passes their end.  ``parts``: see ``sliding_stats``.
     """
-    stats = windows.sliding_stats(windows.with_event_time(readings, delay), size, slide)
+    stats = windows.sliding_stats(windows.with_event_time(readings, delay), size, slide, parts=parts)
     stats_msgs = encode.encode_stats_messages(windows.unpivot_stats(stats), owner)
     presence_msgs = encode.encode_presence_messages(presence.detect_presence(readings), owner)
     return encode.merge_outputs(stats_msgs, presence_msgs)
@@ -71,12 +71,12 @@ def run_analytics_job(spark: SparkSession, records: DataFrame, work_dir: str,
         taken.write.parquet(f"{run}/taken")
         staged = stage_classified(records, f"{run}/classified")
         tables.append_quarantine(staged_rejects(staged), f"{run}/quarantine")
-        messages = messages_from_readings(staged_readings(staged), owner)
+        messages = messages_from_readings(staged_readings(staged), owner, parts=windows.parts_for(staged.count()))
         broker_sink.write_multiplexed(messages, None, output_topic, path=f"{run}/output")
         if servers:
             broker_sink.write_records(spark.read.parquet(f"{run}/output"), servers, output_topic)
         if console:
-            broker_sink.mirror_to_console(published_messages(spark.read.parquet(f"{run}/output")))
+            broker_sink.print_lines(spark.read.parquet(f"{run}/output").select("value"))
         tables.finish_run(spark, run)
     return published_messages(tables.read_runs(spark, work_dir, "output"))
 

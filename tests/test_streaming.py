@@ -7,6 +7,7 @@ import pandas as pd
 import pyarrow as pa
 
 from telemetra.plans import analytics
+from telemetra.plans.feed import stage_classified, staged_readings, staged_rejects
 from telemetra.sinks import broker as broker_sink
 from telemetra.sinks import tables
 from telemetra.sources.tables import BROKER_RECORD_SCHEMA
@@ -171,3 +172,12 @@ def test_console_gets_every_message_from_packed_blocks(spark, capsys):
     lines = pa.array([",".join(row) for row in rows])
     (block,) = broker_sink._pack_lines([pa.RecordBatch.from_arrays([lines], ["line"])])
     assert block.num_rows == 1 and block.nbytes < lines.nbytes / 5
+
+
+def test_staged_lines_are_written_without_sorting_them(spark, tmp_path):
+    lines = helpers.records(spark, [("sensors-a-SCD41-co2,600000,700", 0, 0, 0), ("no reading", 0, 1, 1)])
+    staged = stage_classified(lines, str(tmp_path / "staged"))
+    # Folders for accepted and rejected lines would make Spark sort every task's rows.
+    assert all(os.path.dirname(f).endswith("/staged") for f in staged.inputFiles())
+    assert [r.ts_ms for r in staged_readings(staged).collect()] == [600000]
+    assert [r.reason for r in staged_rejects(staged).collect()] == ["bad_field_count"]

@@ -10,9 +10,10 @@ nothing.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from telemetra.plans import control, history, silence
@@ -59,6 +60,21 @@ def to_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], chec
     return _trigger(writer, available_now, processing_time).start()
 
 
+@contextmanager
+def state_parts(spark: SparkSession, parts: int) -> Iterator[None]:
+    """Queries first started inside share their state, such as open windows, among ``parts`` tasks.
+
+    A task's memory grows with its share.  The checkpoint keeps the number for good, so it has to suit the longest
+    backlog that the query may have to read at once.
+    """
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", parts)
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
 def drain(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to finish, raising its failure if any."""
     query.awaitTermination()

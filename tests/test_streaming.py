@@ -174,6 +174,18 @@ def test_console_gets_every_message_from_packed_blocks(spark, capsys):
     assert block.num_rows == 1 and block.nbytes < lines.nbytes / 5
 
 
+def test_state_is_shared_by_the_given_number_of_tasks(spark, tmp_path):
+    feed = FeedFolder(spark, str(tmp_path))
+    feed.add(helpers.records(spark, [("sensors-a-SCD41-co2,600000,700", 0, 0, 0)]))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    with jobs.state_parts(spark, 3):
+        query = jobs.to_files(ops.sliding_stats_stream(feed.stream()), str(tmp_path / "out"), str(tmp_path / "ckpt"),
+                              available_now=True)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before != "3"
+    jobs.drain(query)
+    assert query.recentProgress[0].stateOperators[0].numShufflePartitions == 3
+
+
 def test_staged_lines_are_written_without_sorting_them(spark, tmp_path):
     lines = helpers.records(spark, [("sensors-a-SCD41-co2,600000,700", 0, 0, 0), ("no reading", 0, 1, 1)])
     staged = stage_classified(lines, str(tmp_path / "staged"))

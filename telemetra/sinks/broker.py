@@ -53,14 +53,18 @@ def write_routed(messages: DataFrame, servers: str | None = None, path: str | No
 
 
 def mirror_to_console(messages: DataFrame) -> None:
-    """Print every message as a ``topic,payload`` line on the standard output of the process that runs the job.
+    """Print every message as a ``topic,payload`` line (see ``print_lines``)."""
+    print_lines(messages.select(F.concat("topic", F.lit(","), "payload").alias("value")))
+
+
+def print_lines(lines: DataFrame) -> None:
+    """Print the column ``value`` line by line on the standard output of the process that runs the job.
 
     Executors send what they print to their own logs, so the lines are handed over.  All executors join them into
     packed blocks first; the driver then only unpacks and prints, and holds the blocks of two partitions at a time.
     """
-    ship_package(messages.sparkSession)
-    lines = messages.select(F.concat("topic", F.lit(","), "payload").alias("line"))
-    blocks = as_table(lines.mapInArrow(_pack_lines, "packed binary, size long"))
+    ship_package(lines.sparkSession)
+    blocks = as_table(lines.select(F.col("value").alias("line")).mapInArrow(_pack_lines, "packed binary, size long"))
     for block in blocks.toLocalIterator(prefetchPartitions=True):
         print(pa.decompress(block.packed, block.size, "zstd", asbytes=True).decode(), flush=True)
 

@@ -129,9 +129,12 @@ def test_sliding_stats_shared_by_a_given_number_of_tasks(spark):
 
 
 def test_longer_feeds_are_shared_by_more_tasks(spark, tmp_path, monkeypatch):
-    lines = [(f"sensors-a-SCD41-co2,{i * 15_000},700", 0, i, i) for i in range(70)]
+    lines = [(f"sensors-a-SCD41-co2,{i * 15_000},700", 0, i, i) for i in range(130)]
     helpers.records(spark, lines).write.parquet(f"{tmp_path}/sensor_feed.parquet")
     monkeypatch.setattr(catalog, "READINGS_PER_TASK", 10)
     for query in (catalog.sliding_stats, catalog.sliding_stats_long, catalog.encode_stats_messages,
                   catalog.sliding_stats_by_series):
-        assert ", 7)" in _plan(query(spark, str(tmp_path)))
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+        plan = _plan(query(spark, str(tmp_path)))
+        assert plan.count("Exchange hashpartitioning") == plan.count(", 13), ") == 2
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.initialPartitionNum")

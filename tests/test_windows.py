@@ -138,3 +138,18 @@ def test_longer_feeds_are_shared_by_more_tasks(spark, tmp_path, monkeypatch):
         plan = _plan(query(spark, str(tmp_path)))
         assert plan.count("Exchange hashpartitioning") == plan.count(", 13), ") == 2
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+
+
+def test_windows_of_a_long_feed_are_counted_in_parts_that_stay_apart(spark, tmp_path, monkeypatch):
+    lines = [(f"sensors-a-SCD41-co2,{i * 15_000},700", 0, i, i) for i in range(130)]
+    helpers.records(spark, lines).write.parquet(f"{tmp_path}/sensor_feed.parquet")
+    monkeypatch.setattr(catalog, "READINGS_PER_TASK", 10)
+    plan = _plan(catalog.encode_stats_messages(spark, str(tmp_path)))
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+    # Spark joins small parts of a shuffle, except where their number was asked for.
+    assert ", 13), REPARTITION_BY_NUM" in plan.partition("Expand")[2]
+
+
+def test_number_of_parts_grows_with_the_feed_but_spares_the_tasks_that_deal_it_out():
+    millions = {n: windows.parts_for(n * 1_000_000) for n in (1, 5, 50, 300, 3000)}
+    assert millions == {1: 8, 5: 20, 50: 200, 300: 200, 3000: 1500}

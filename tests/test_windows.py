@@ -150,6 +150,19 @@ def test_windows_of_a_long_feed_are_counted_in_parts_that_stay_apart(spark, tmp_
     assert ", 13), REPARTITION_BY_NUM" in plan.partition("Expand")[2]
 
 
+def test_published_statistics_do_not_depend_on_the_length_of_the_feed(spark, tmp_path, monkeypatch):
+    lines = [(f"sensors-a-SCD41-co2,{i * 45_000},{i % 7}", 0, i, i) for i in range(130)]
+    helpers.records(spark, lines).write.parquet(f"{tmp_path}/sensor_feed.parquet")
+    short = catalog.sliding_stats_long(spark, str(tmp_path))
+    monkeypatch.setattr(catalog, "READINGS_PER_TASK", 10)
+    long = catalog.sliding_stats_long(spark, str(tmp_path))
+    assert "REPARTITION_BY_NUM" not in _plan(short) and ", 13), REPARTITION_BY_NUM" in _plan(long).partition("Expand")[2]
+    got, want = ({tuple(r)[:4]: r.value for r in df.collect()} for df in (long, short))
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+    assert long.count() == len(got) and set(got) == set(want)
+    assert all(helpers.same_float(got[key], want[key]) for key in got)
+
+
 def test_number_of_parts_grows_with_the_feed_but_spares_the_tasks_that_deal_it_out():
     millions = {n: windows.parts_for(n * 1_000_000) for n in (1, 5, 50, 300, 3000)}
     assert millions == {1: 8, 5: 20, 50: 200, 300: 200, 3000: 1500}
